@@ -1,11 +1,11 @@
 """Shared cleaning steps and measure lists.
 
 Input rows may arrive more than once. Rows that agree on a table's key are
-identical copies, so de-duplication groups on the key alone. Orders are
-filtered and projected first, then de-duplicated on `order_id`; items and
-payments are hash-partitioned on `order_id` before their de-duplication,
-so the exchange that removes copies is the same one the join to orders
-needs and no second shuffle is planned.
+identical copies, so a projection that keeps the key and drops copies
+holds each input row once. Orders are filtered and projected first; every
+fact table is then hash-partitioned on `order_id` before its duplicates are
+dropped, so the exchange that removes copies is also the one the join on
+order_id needs, and no second shuffle is planned for it.
 
 Times are parsed once per order, before items multiply the rows.
 """
@@ -37,27 +37,32 @@ ESTIMATE = "order_estimated_delivery_date"
 
 def distinct_orders(t: Tables, *columns: str, where: Column | None = None) -> DataFrame:
     """Distinct orders (one row per order_id) with the given raw columns."""
-    cols = list(dict.fromkeys(("order_id", *columns)))
     df = t.market_orders
     if where is not None:
         df = df.filter(where)
-    return df.select(*cols).dropDuplicates(["order_id"])
+    return _distinct_by_order(df, ("order_id", *columns))
 
 
 def distinct_items(t: Tables, *columns: str) -> DataFrame:
     """Distinct item rows, hash-partitioned on order_id for the join to orders."""
-    cols = list(dict.fromkeys(("order_id", "order_item_id", *columns)))
-    return (t.order_lines.select(*cols)
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "order_item_id"]))
+    return _distinct_by_order(t.order_lines, ("order_id", "order_item_id", *columns))
 
 
 def distinct_payments(t: Tables, *columns: str) -> DataFrame:
     """Distinct payment records, hash-partitioned on order_id."""
-    cols = list(dict.fromkeys(("order_id", "payment_sequential", *columns)))
-    return (t.order_payments.select(*cols)
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "payment_sequential"]))
+    return _distinct_by_order(t.order_payments, ("order_id", "payment_sequential", *columns))
+
+
+def _distinct_by_order(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct projected rows, partitioned on order_id.
+
+    The projection always holds the row key, so distinct projected rows are
+    distinct input rows. Grouping on all projected columns keeps a hash
+    aggregate (a `first()` over text would fall back to a sort aggregate),
+    and since order_id is among them the order_id partitioning satisfies it.
+    """
+    cols = list(dict.fromkeys(columns))
+    return df.select(*cols).repartition("order_id").distinct()
 
 
 # --- order facts ---------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import delivery, facts, revenue
+from marketlens.operators import dashboard, delivery, facts, leaders, revenue, trends
 from marketlens.sources.tables import load_tables
 
 
@@ -82,3 +82,99 @@ def negative_delivery_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_delivery_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.daily_delivery_rolling(load_tables(spark, folder))
+
+
+def dashboard_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_dataset(load_tables(spark, folder))
+
+
+def dashboard_dataset_order_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_dataset(load_tables(spark, folder), payment_grain="order")
+
+
+def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_kpis(load_tables(spark, folder))
+
+
+def kpi_total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.kpi_total_revenue(load_tables(spark, folder))
+
+
+def kpi_total_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.kpi_total_orders(load_tables(spark, folder))
+
+
+def kpi_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.kpi_late_rate(load_tables(spark, folder))
+
+
+def kpi_avg_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.kpi_avg_delivery_days(load_tables(spark, folder))
+
+
+def customer_state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.customer_state_scorecard(load_tables(spark, folder))
+
+
+def seller_state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.seller_state_scorecard(load_tables(spark, folder))
+
+
+def category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.category_scorecard(load_tables(spark, folder))
+
+
+def monthly_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_kpi_trend(load_tables(spark, folder))
+
+
+def running_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.running_monthly_revenue(load_tables(spark, folder))
+
+
+def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.month_over_month_growth(load_tables(spark, folder))
+
+
+def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.seller_monthly_revenue(load_tables(spark, folder))
+
+
+def weekday_hour_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weekday_hour_orders(load_tables(spark, folder))
+
+
+def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.order_size_distribution(load_tables(spark, folder))
+
+
+def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.freight_share_by_state(load_tables(spark, folder))
+
+
+def top_categories_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.top_categories_per_state(load_tables(spark, folder))
+
+
+def top_sellers_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.top_sellers_per_category(load_tables(spark, folder))
+
+
+def product_revenue_top(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.product_revenue_top(load_tables(spark, folder))
+
+
+def seller_rank_within_state(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.seller_rank_within_state(load_tables(spark, folder))
+
+
+def category_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.category_cooccurrence(load_tables(spark, folder))
+
+
+def category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.category_performance(load_tables(spark, folder))
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.seller_scorecard(load_tables(spark, folder))
