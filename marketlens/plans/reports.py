@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import dashboard, delivery, facts, leaders, revenue, trends
+from marketlens.operators import (
+    customers,
+    dashboard,
+    delivery,
+    facts,
+    leaders,
+    payments,
+    quality,
+    revenue,
+    trends,
+)
 from marketlens.sources.tables import load_tables
 
 
@@ -178,3 +188,67 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return leaders.seller_scorecard(load_tables(spark, folder))
+
+
+def customer_repeat_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_repeat_purchase(load_tables(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_lifetime_value(load_tables(spark, folder))
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.monthly_cohort_retention(load_tables(spark, folder))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_segments(load_tables(spark, folder))
+
+
+def customer_city_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_city_orders(load_tables(spark, folder))
+
+
+def payment_installments_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_installments_summary(load_tables(spark, folder))
+
+
+def payment_type_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_type_combinations(load_tables(spark, folder))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_reconciliation(load_tables(spark, folder))
+
+
+def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.describe_tables(load_tables(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_row_counts(load_tables(spark, folder))
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_profile(load_tables(spark, folder))
+
+
+def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_report(load_tables(spark, folder))
+
+
+def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.untranslated_categories(load_tables(spark, folder))
+
+
+def product_category_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.product_category_labels(load_tables(spark, folder))
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orders_without_items(load_tables(spark, folder))
+
+
+def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_orders(load_tables(spark, folder))
