@@ -26,6 +26,7 @@ from marketlens.functions.columns import (
     parse_time,
     percent2,
 )
+from marketlens.operators.sql_common import PRELUDE
 from marketlens.sources.tables import Tables
 
 PURCHASE = "order_purchase_timestamp"
@@ -72,15 +73,13 @@ def with_order_times(orders: DataFrame) -> DataFrame:
     purchase = parse_time(PURCHASE)
     delivered = parse_time(DELIVERED_AT)
     estimate = parse_time(ESTIMATE)
-    return (orders
-            .withColumn("purchase_time", purchase)
-            .withColumn("delivery_time", delivered)
-            .withColumn("estimate_time", estimate)
-            .withColumn("order_month", month_label(F.col("purchase_time")))
-            .withColumn("delivery_days",
-                        F.datediff(F.to_date("delivery_time"), F.to_date("purchase_time")))
-            .withColumn("is_late",
-                        F.when(F.col("delivery_time") > F.col("estimate_time"), 1).otherwise(0)))
+    timed = orders.select("*", purchase.alias("purchase_time"), delivered.alias("delivery_time"),
+                          estimate.alias("estimate_time"))
+    return timed.select(
+        "*",
+        month_label(F.col("purchase_time")).alias("order_month"),
+        F.datediff(F.to_date("delivery_time"), F.to_date("purchase_time")).alias("delivery_days"),
+        F.when(F.col("delivery_time") > F.col("estimate_time"), 1).otherwise(0).alias("is_late"))
 
 
 def eligible_orders(t: Tables, *extra: str) -> DataFrame:
@@ -164,3 +163,6 @@ def delivery_columns() -> list[Column]:
         mean2(F.col("_days"), F.col("_days_n")).alias("avg_delivery_days"),
         percent2(F.col("_late"), F.col("delivered_orders")).alias("late_delivery_rate_percent"),
     ]
+
+
+DELIVERY_FACTS_SQL = PRELUDE + "SELECT order_id, customer_id, order_month, delivery_days, is_late FROM e"

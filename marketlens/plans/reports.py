@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
+    approx,
     customers,
     dashboard,
     delivery,
@@ -252,3 +253,23 @@ def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quarantine_orders(load_tables(spark, folder))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_delivery_days_quantiles(load_tables(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(load_tables(spark, folder))
+
+
+def approx_distinct_buyers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_buyers_per_month(load_tables(spark, folder))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_products(load_tables(spark, folder))
+
+
+def audit_order_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.audit_order_sample(load_tables(spark, folder))

@@ -122,8 +122,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
-    """Read the seven tables stored as `<folder>/<name>.parquet`."""
-    return Tables(**{name: spark.read.parquet(table_path(folder, name))
+    """Read the seven tables stored as `<folder>/<name>.parquet`.
+
+    The stored schemas are declared, so no file footers are read to infer
+    them; Parquet matches columns by name.
+    """
+    return Tables(**{name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
                      for name in TABLE_NAMES})
 
 
