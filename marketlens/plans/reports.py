@@ -20,7 +20,9 @@ from marketlens.operators import (
     revenue,
     trends,
 )
-from marketlens.sources.tables import load_tables
+from marketlens.plans import jobs
+from marketlens.session import output_dir
+from marketlens.sources.tables import load_stored_tables, load_tables
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +226,7 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.describe_tables(load_tables(spark, folder))
+    return quality.describe_tables(load_stored_tables(spark, folder))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +254,8 @@ def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_orders(load_tables(spark, folder))
+    out = output_dir(spark, "quarantine_orders")
+    return jobs.split_quarantine(load_tables(spark, folder), f"{out}/clean_orders", f"{out}/quarantined_orders")
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,3 +276,24 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_order_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.audit_order_sample(load_tables(spark, folder))
+
+
+def export_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return jobs.export_dashboard(dashboard.dashboard_dataset(t), output_dir(spark, "dashboard_export"))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.dashboard_refresh(load_tables(spark, folder), output_dir(spark, "dashboard_export"))
+
+
+def item_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.write_item_sales_facts(load_tables(spark, folder), output_dir(spark, "item_sales_facts"))
+
+
+def dedupe_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.dedupe_tables(load_tables(spark, folder), output_dir(spark, "deduplicated"))
+
+
+def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.full_analysis_run(spark, folder, output_dir(spark, "analysis"))

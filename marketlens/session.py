@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming de-duplication keeps one entry per key seen; RocksDB keeps
+    # that state on local disk rather than on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -47,6 +51,16 @@ def work_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """The folder a job writes to: `spark.marketlens.output.dir` if set, else under the work folder.
+
+    The same job in the same session always gets the same folder, so a
+    rerun replaces its earlier output.
+    """
+    root = spark.conf.get("spark.marketlens.output.dir", None) or f"{work_dir(spark)}/outputs"
+    return f"{root.rstrip('/')}/{job}"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the work folder for one run of a job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

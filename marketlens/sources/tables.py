@@ -131,6 +131,11 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
                      for name in TABLE_NAMES})
 
 
+def load_stored_tables(spark: SparkSession, folder: str) -> Tables:
+    """Read the seven tables with the schemas their files declare (for schema checks)."""
+    return Tables(**{name: spark.read.parquet(table_path(folder, name)) for name in TABLE_NAMES})
+
+
 def tables_from(frames: dict[str, DataFrame]) -> Tables:
     """Build a bundle from DataFrames keyed by stored table name."""
     return Tables(**{name: frames[name] for name in TABLE_NAMES})
