@@ -15,6 +15,7 @@ from marketlens.operators import (
     delivery,
     facts,
     leaders,
+    models,
     payments,
     quality,
     revenue,
@@ -297,3 +298,19 @@ def dedupe_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.full_analysis_run(spark, folder, output_dir(spark, "analysis"))
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.late_delivery_classifier(load_tables(spark, folder))
+
+
+def delivery_days_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    return models.delivery_days_regressor(load_tables(spark, folder))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_revenue_forecast(load_tables(spark, folder))
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments_kmeans(load_tables(spark, folder))
