@@ -33,16 +33,22 @@ DASHBOARD_COLUMNS = (
 )
 
 
+def _eligible_with_state(t: Tables) -> DataFrame:
+    return (eligible_orders(t)
+            .join(t.shoppers.select("customer_id", "customer_state"), "customer_id")
+            .select("order_id", "order_month", "customer_state", "delivery_days", "is_late"))
+
+
+def _with_lookups(rows: DataFrame, t: Tables) -> DataFrame:
+    """Attach seller state and category; both inner, so unknown sellers and products drop out."""
+    return (rows.join(t.merchants.select("seller_id", "seller_state"), "seller_id")
+            .join(product_categories(t), "product_id"))
+
+
 def dashboard_items(t: Tables) -> DataFrame:
     """Items of eligible orders with known customer, seller and product."""
-    orders = (eligible_orders(t)
-              .join(t.shoppers.select("customer_id", "customer_state"), "customer_id")
-              .select("order_id", "order_month", "customer_state", "delivery_days", "is_late"))
-    items = (distinct_items(t, "product_id", "seller_id", "price", "freight_value")
-             .join(orders, "order_id")
-             .join(t.merchants.select("seller_id", "seller_state"), "seller_id")
-             .join(product_categories(t), "product_id"))
-    return items
+    items = distinct_items(t, "product_id", "seller_id", "price", "freight_value")
+    return _with_lookups(items.join(_eligible_with_state(t), "order_id"), t)
 
 
 def order_payment_types(t: Tables) -> DataFrame:
@@ -62,7 +68,11 @@ def dashboard_dataset(t: Tables, payment_grain: str = "record") -> DataFrame:
         pays = order_payment_types(t)
     else:
         raise ValueError(f"payment_grain must be 'record' or 'order', not {payment_grain!r}")
-    rows = dashboard_items(t).join(pays, "order_id", "left")
+    # Payments join while items and orders are still partitioned on order_id;
+    # the seller and product lookups come after, so item rows are shuffled
+    # once for each lookup and not again for the payments.
+    items = distinct_items(t, "product_id", "seller_id", "price", "freight_value")
+    rows = _with_lookups(items.join(_eligible_with_state(t), "order_id").join(pays, "order_id", "left"), t)
     return rows.select(
         "order_id", "order_month", "customer_state", "seller_state", "product_category",
         "payment_type", "price", "freight_value",
