@@ -30,6 +30,7 @@ from marketlens.operators.facts import (
     with_order_times,
 )
 from marketlens.operators.revenue import delivered_items, order_item_totals
+from marketlens.session import work_dir
 from marketlens.sources.tables import Tables
 
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
@@ -86,6 +87,16 @@ def _feature_stages(numeric=NUMERIC, categorical=CATEGORICAL):
     return [*idx, enc, asm]
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write the feature rows once to the shared checkpoint folder.
+
+    Every pipeline stage, the training iterations and the evaluation then
+    read these rows instead of recomputing the joins behind them.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _time_split(df: DataFrame, share: float = 0.8):
     """Train on purchases before the `share` quantile of purchase time, test on the rest."""
     key = F.unix_micros(F.col("purchase_time").cast("timestamp"))
@@ -103,7 +114,8 @@ def late_delivery_classifier(t: Tables, threshold: float = 0.5) -> DataFrame:
     created, approved, invoiced, processing or shipped) with its late
     probability, and the held-out area under the ROC curve of the model.
     """
-    feats = order_features(t).filter(F.col("purchase_time").isNotNull() & F.col("promise_days").isNotNull())
+    feats = _materialized(order_features(t).filter(
+        F.col("purchase_time").isNotNull() & F.col("promise_days").isNotNull()))
     eligible = (is_delivered() & present(PURCHASE) & present(DELIVERED_AT) & present(ESTIMATE))
     labelled = feats.filter(eligible).withColumn("label", F.col("is_late").cast("double"))
     train, test = _time_split(labelled)
@@ -136,10 +148,11 @@ def delivery_days_regressor(t: Tables) -> DataFrame:
              .filter(is_delivered() & present(PURCHASE) & present(DELIVERED_AT) & present(ESTIMATE))
              .filter(F.col("delivery_days").isNotNull() & F.col("promise_days").isNotNull())
              .withColumn("label", F.col("delivery_days").cast("double")))
+    feats = _materialized(feats)
     numeric = ("promise_days", "basket_freight", "basket_weight_g", "basket_price", "same_state", "n_items")
     train, test = _time_split(feats)
     model = Pipeline(stages=[*_feature_stages(numeric),
-                             GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
+                             GBTRegressor(featuresCol="features", labelCol="label", maxIter=15, maxDepth=4, stepSize=0.2,
                                           seed=7)]).fit(train)
     pred = model.transform(test)
     mae = RegressionEvaluator(labelCol="label", metricName="mae").evaluate(pred)
@@ -212,6 +225,7 @@ def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 11) -> DataFrame
            .withColumn("recency_days", F.datediff(F.lit(latest), "last"))
            .withColumn("lr", F.log1p("recency_days")).withColumn("lf", F.log1p("frequency"))
            .withColumn("lm", F.log1p("monetary")))
+    per = _materialized(per)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["lr", "lf", "lm"], outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])
