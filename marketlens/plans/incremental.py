@@ -7,16 +7,21 @@ reader never sees a half-replaced table and a repeated merge of the same
 batch changes no row.
 
 `refresh_dashboard_in_batches` adds the dashboard rows of one order batch
-at a time. Each batch's rows go to their own folder, replaced as a whole
+at a time. Each batch's rows go to their own partition, replaced as a whole
 if the batch runs again, and a batch is recorded as done only after its
 rows are written; a restart skips recorded batches and redoes at most the
 one that was interrupted.
+
+Before its loop, a call writes the orders, items, payments and shoppers of
+the batches it has still to do once, partitioned by batch, so each batch
+reads only its own rows instead of scanning every item and payment again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions.columns import present
@@ -96,6 +101,39 @@ def _done_batches(spark: SparkSession, out_root: str) -> set[str]:
         return set()
 
 
+BATCH = "batch"
+
+# Tables split by batch before a call's loop, with the key that ties each
+# row to its order's batch; merchants, products and labels are read whole.
+_STAGED_BY = {"market_orders": None, "order_lines": "order_id", "order_payments": "order_id",
+              "shoppers": "customer_id"}
+
+
+def _stage_batches(t: Tables, staging: str, todo: list[str]) -> Tables:
+    """Write the rows of the `todo` batches partitioned by batch; return them as tables.
+
+    Each item, payment and shopper row takes the batch of the order it
+    belongs to. The written folders replace those of an earlier call.
+    """
+    spark = t.spark
+    orders = t.market_orders.withColumn(BATCH, batch_key()).filter(F.col(BATCH).isin(todo))
+    order_batch = orders.select("order_id", "customer_id", BATCH).distinct()
+    frames = {}
+    for name, key in _STAGED_BY.items():
+        df = orders if key is None else getattr(t, name).join(
+            order_batch.select(key, BATCH).distinct(), key)
+        path = f"{staging}/{name}"
+        (df.sortWithinPartitions(BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path))
+        schema = T.StructType(getattr(t, name).schema.fields + [T.StructField(BATCH, T.StringType())])
+        frames[name] = spark.read.schema(schema).parquet(path)
+    return Tables(**{**dict(t.items()), **frames})
+
+
+def _batch_tables(staged: Tables, key: str) -> Tables:
+    return Tables(**{name: (df.filter(F.col(BATCH) == key).drop(BATCH) if name in _STAGED_BY else df)
+                     for name, df in staged.items()})
+
+
 def refresh_dashboard_in_batches(t: Tables, out_root: str, stop_after: int | None = None) -> list[str]:
     """Process order batches in order, adding each batch's dashboard rows.
 
@@ -104,15 +142,17 @@ def refresh_dashboard_in_batches(t: Tables, out_root: str, stop_after: int | Non
     """
     spark = t.spark
     done = _done_batches(spark, out_root)
+    todo = [key for key in order_batches(t) if key not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    if not todo:
+        return []
+    staged = _stage_batches(t, f"{out_root}/staging", todo)
     processed: list[str] = []
-    for key in order_batches(t):
-        if key in done:
-            continue
-        if stop_after is not None and len(processed) >= stop_after:
-            break
-        orders = t.market_orders.filter(batch_key() == key)
-        rows = dashboard_dataset(Tables(**{**dict(t.items()), "market_orders": orders}))
-        rows.write.mode("overwrite").parquet(f"{out_root}/rows/batch={key}")
+    for key in todo:
+        rows = dashboard_dataset(_batch_tables(staged, key)).withColumn(BATCH, F.lit(key))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(f"{out_root}/rows"))
         (spark.createDataFrame([(key,)], "batch string")
          .write.mode("append").parquet(f"{out_root}/progress"))
         processed.append(key)
@@ -121,5 +161,5 @@ def refresh_dashboard_in_batches(t: Tables, out_root: str, stop_after: int | Non
 
 def read_batched_dashboard(spark: SparkSession, out_root: str) -> DataFrame:
     """All dashboard rows written so far, with the eleven dashboard columns."""
-    return (spark.read.schema(DASHBOARD_SCHEMA).parquet(f"{out_root}/rows")
-            .select(*DASHBOARD_SCHEMA.fieldNames()))
+    schema = T.StructType(DASHBOARD_SCHEMA.fields + [T.StructField(BATCH, T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out_root}/rows").select(*DASHBOARD_SCHEMA.fieldNames())

@@ -8,6 +8,7 @@ figures describe the files, not the plan that produced them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,22 +152,32 @@ def check_schemas(t: Tables) -> None:
         raise ValueError("schema check failed: " + "; ".join(problems))
 
 
-def full_analysis_run(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+def _write_report(t: Tables, name: str, out_root: str) -> None:
+    path = f"{out_root}/{name}"
+    write_table(REPORTS[name](t), path)
+    if name == "dashboard_dataset":
+        export_dashboard(t.spark.read.parquet(path), f"{out_root}/dashboard_export")
+
+
+def full_analysis_run(spark: SparkSession, tables_dir: str, out_root: str,
+                      parallel_reports: int = 4) -> DataFrame:
     """Check the stored schemas, write every report as its own table, export the dashboard.
 
-    Returns one row per written output with the rows it holds, counted from
-    the written files.
+    The reports are independent Spark jobs over the same tables; up to
+    `parallel_reports` of them are submitted at once from separate threads,
+    so the stages of one fill the task slots that another's small final
+    stages leave idle. Returns one row per written output with the rows it
+    holds, counted from the written files.
     """
     check_schemas(load_stored_tables(spark, tables_dir))
     t = load_tables(spark, tables_dir)
-    counts = []
-    for name, report in REPORTS.items():
-        path = f"{out_root}/{name}"
-        write_table(report(t), path)
-        if name == "dashboard_dataset":
-            export_dashboard(spark.read.parquet(path), f"{out_root}/dashboard_export")
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                      .select(F.lit(name).alias("output_name"), "row_count"))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        for done in [pool.submit(_write_report, t, name, out_root) for name in REPORTS]:
+            done.result()
+    counts = [spark.read.parquet(f"{out_root}/{name}")
+              .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+              .select(F.lit(name).alias("output_name"), "row_count")
+              for name in REPORTS]
     return reduce(DataFrame.unionByName, counts)
 
 

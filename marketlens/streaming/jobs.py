@@ -1,7 +1,9 @@
 """Structured Streaming jobs over the order and item exports.
 
 Sources are folders of Parquet files read as a stream; each trigger takes
-up to `files_per_batch` new files. Every query keeps its progress and
+up to `files_per_batch` new files (1000 by default: a backlog is cut into
+bounded micro-batches instead of one batch of every waiting file, and a
+steady feed is not slowed to one file per batch). Every query keeps its progress and
 state (the keys already seen) in a checkpoint folder, so a restart resumes
 where the last committed batch ended.
 
@@ -22,8 +24,11 @@ from marketlens.operators import revenue
 from marketlens.operators.facts import with_order_times
 from marketlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, Tables, table_path
 
+FILES_PER_BATCH = 1000
 
-def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, source_dir: str, schema,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
@@ -47,7 +52,7 @@ def order_status_counts_stream(orders: DataFrame) -> DataFrame:
 
 
 def run_order_status_counts(spark: SparkSession, source_dir: str, checkpoint: str, out_path: str,
-                            files_per_batch: int = 1) -> None:
+                            files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep `out_path` equal to the current counts; each batch rewrites the small result."""
     counts = order_status_counts_stream(read_stream(spark, source_dir, ORDERS_SCHEMA, files_per_batch))
 
@@ -65,7 +70,7 @@ def read_order_status_counts(spark: SparkSession, out_path: str) -> DataFrame:
 # --- stream_dedup_orders ---------------------------------------------------
 
 def run_dedup_orders(spark: SparkSession, source_dir: str, checkpoint: str, out_path: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Land each order_id once, with its row, into a Parquet table."""
     orders = read_stream(spark, source_dir, ORDERS_SCHEMA, files_per_batch).dropDuplicates(["order_id"])
     run_available(orders.writeStream.outputMode("append").format("parquet").option("path", out_path),
@@ -90,7 +95,7 @@ def late_deliveries_stream(orders: DataFrame) -> DataFrame:
 
 
 def run_late_deliveries(spark: SparkSession, source_dir: str, checkpoint: str, out_path: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
     alerts = late_deliveries_stream(read_stream(spark, source_dir, ORDERS_SCHEMA, files_per_batch))
     run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", out_path),
                   checkpoint)
@@ -104,7 +109,7 @@ def read_late_deliveries(spark: SparkSession, out_path: str) -> DataFrame:
 # --- stream_monthly_revenue ------------------------------------------------
 
 def run_item_landing(spark: SparkSession, source_dir: str, checkpoint: str, out_path: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Land each distinct item row once (repeats dropped across batches and restarts)."""
     items = (read_stream(spark, source_dir, ITEMS_SCHEMA, files_per_batch)
              .dropDuplicates(["order_id", "order_item_id"]))
