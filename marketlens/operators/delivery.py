@@ -7,7 +7,7 @@ order, before any join multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import div_round2, mean2, percent2, ratio2
@@ -275,3 +275,145 @@ SELECT a.delivery_date, a.n AS delivered_orders, a.late AS late_orders,
 FROM d a JOIN d b ON b.delivery_date BETWEEN a.delivery_date - 6 AND a.delivery_date
 GROUP BY a.delivery_date, a.n, a.late
 """
+
+
+# --- category_price_bands --------------------------------------------------
+
+# Lower edges of the item price bands, in the currency of `price`.
+PRICE_BAND_EDGES = (50, 100, 200, 500)
+
+
+def price_band_floor(price: Column, edges: tuple[int, ...] = PRICE_BAND_EDGES) -> Column:
+    """The lower edge of a price's band: the largest edge at or below it, 0 below the first; null if unknown."""
+    floor = F.lit(0)
+    for edge in sorted(edges):
+        floor = F.when(price >= edge, F.lit(edge)).otherwise(floor)
+    return F.when(price.isNotNull(), floor)
+
+
+def price_band_label(floor: Column, edges: tuple[int, ...] = PRICE_BAND_EDGES) -> Column:
+    """'lo-hi' for a closed-open band, 'lo+' for the top one, 'unknown' for a null price."""
+    bounds = (0, *sorted(edges))
+    label = F.lit("unknown")
+    for lo, hi in zip(bounds, (*bounds[1:], None)):
+        label = F.when(floor == lo, F.lit(f"{lo}+" if hi is None else f"{lo}-{hi}")).otherwise(label)
+    return label
+
+
+def category_price_bands(t: Tables, edges: tuple[int, ...] = PRICE_BAND_EDGES) -> DataFrame:
+    """Delivery measures per category and item price band, to see whether costly items ship slower.
+
+    The grain is the distinct (order, category, band): an order with two
+    items of one category in one band counts once there, and once in each
+    band its items of that category fall in.
+    """
+    items = distinct_items(t, "product_id", "price").join(eligible_orders(t), "order_id")
+    rows = (items.join(product_categories(t), "product_id")
+            .select("product_category", "order_id", "delivery_days", "is_late",
+                    price_band_floor(F.col("price"), edges).alias("band_floor"))
+            .dropDuplicates(["order_id", "product_category", "band_floor"]))
+    return (rows.groupBy("product_category", "band_floor").agg(*delivery_aggs())
+            .select("product_category", price_band_label(F.col("band_floor"), edges).alias("price_band"),
+                    F.col("band_floor").cast("int").alias("band_floor"), *delivery_columns())
+            .orderBy("product_category", F.asc_nulls_last("band_floor")))
+
+
+def _band_sql(edges: tuple[int, ...] = PRICE_BAND_EDGES) -> tuple[str, str]:
+    bounds = (0, *sorted(edges))
+    floor = " ".join(f"WHEN price >= {e} THEN {e}" for e in reversed(bounds[1:]))
+    labels = " ".join(f"WHEN band_floor = {lo} THEN '{lo}-{hi}'" for lo, hi in zip(bounds, bounds[1:]))
+    return (f"CASE WHEN price IS NULL THEN NULL {floor} ELSE 0 END",
+            f"CASE WHEN band_floor IS NULL THEN 'unknown' WHEN band_floor = {bounds[-1]} "
+            f"THEN '{bounds[-1]}+' {labels} END")
+
+
+CATEGORY_PRICE_BANDS_SQL = PRELUDE + f"""
+, cb AS (SELECT DISTINCT cat.product_category, e.order_id, e.delivery_days, e.is_late,
+                {_band_sql()[0]} AS band_floor
+         FROM e JOIN i USING (order_id) JOIN cat USING (product_id))
+SELECT product_category, {_band_sql()[1]} AS price_band, band_floor, {delivery_measures()}
+FROM cb GROUP BY product_category, band_floor
+ORDER BY product_category, band_floor NULLS LAST
+"""
+
+
+# --- seller_on_time_streak -------------------------------------------------
+
+def seller_on_time_streak(t: Tables) -> DataFrame:
+    """Longest and current run of consecutive on-time deliveries per seller, to reward reliable sellers.
+
+    A seller's deliveries are the distinct (seller, order) pairs of eligible
+    orders whose delivery time can be read, in order of delivery time (ties
+    by order id); a run ends at a late delivery. The current run is the one
+    at the end of the history.
+
+    A window over a seller's whole history would put a seller holding a
+    large share of the orders in one task. Runs are measured per (seller,
+    delivery day) segment instead, by a window partitioned on both; each
+    segment reduces to its size, lateness and leading, trailing and longest
+    inner run, and the segments, at most one per seller and calendar day,
+    are joined up in day order: a run crossing days is the trailing run of a
+    segment with a late delivery, the all-on-time segments after it, and the
+    leading run of the next segment with a late delivery.
+    """
+    pairs = (distinct_items(t, "seller_id").join(eligible_orders(t), "order_id")
+             .filter(F.col("delivery_time").isNotNull())
+             .select("seller_id", "order_id", "delivery_time", "is_late")
+             .dropDuplicates(["seller_id", "order_id"])
+             .withColumn("day", F.to_date("delivery_time")))
+    seg_key = ["seller_id", "day"]
+    in_day = Window.partitionBy(*seg_key).orderBy("delivery_time", "order_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    marked = pairs.withColumn("lates_so_far", F.sum("is_late").over(in_day))
+    totals = marked.groupBy(*seg_key).agg(F.count(F.lit(1)).alias("n"), F.sum("is_late").alias("lates"))
+    runs = (marked.filter(F.col("is_late") == 0).groupBy(*seg_key, "lates_so_far")
+            .agg(F.count(F.lit(1)).alias("run")))
+    segments = (totals.join(runs, seg_key, "left")
+                .groupBy(*seg_key, "n", "lates")
+                .agg(F.coalesce(F.max("run"), F.lit(0)).alias("inner"),
+                     F.coalesce(F.max(F.when(F.col("lates_so_far") == 0, F.col("run"))), F.lit(0)).alias("leading"),
+                     F.coalesce(F.max(F.when(F.col("lates_so_far") == F.col("lates"), F.col("run"))),
+                                F.lit(0)).alias("trailing"))
+                .withColumn("breaks", F.col("lates") > 0))
+    # Group g holds the g-th segment with a late delivery and the all-on-time segments after it.
+    by_day = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    grouped = segments.withColumn("g", F.sum(F.col("breaks").cast("int")).over(by_day))
+    groups = grouped.groupBy("seller_id", "g").agg(
+        (F.coalesce(F.max(F.when(F.col("breaks"), F.col("trailing"))), F.lit(0))
+         + F.coalesce(F.sum(F.when(~F.col("breaks"), F.col("n"))), F.lit(0))).alias("tail"),
+        F.max(F.when(F.col("breaks"), F.col("leading"))).alias("opening"),
+        F.max(F.when(F.col("breaks"), F.col("inner"))).alias("inner"),
+        F.sum("n").alias("n"), F.sum("lates").alias("lates"))
+    by_group = Window.partitionBy("seller_id").orderBy("g")
+    spans = groups.withColumn("span", F.col("tail") + F.coalesce(F.lead("opening").over(by_group), F.lit(0)))
+    last_g = F.max("g").over(Window.partitionBy("seller_id"))
+    per_seller = (spans.withColumn("is_last", F.col("g") == last_g)
+                  .groupBy("seller_id").agg(
+                      F.sum("n").cast("long").alias("delivered_orders"),
+                      F.sum("lates").cast("long").alias("late_orders"),
+                      F.greatest(F.max("span"), F.coalesce(F.max("inner"), F.lit(0))).cast("long")
+                      .alias("longest_on_time_streak"),
+                      F.max(F.when(F.col("is_last"), F.col("tail"))).cast("long").alias("current_on_time_streak")))
+    return (per_seller.join(t.merchants.select("seller_id", "seller_state"), "seller_id")
+            .select("seller_id", "seller_state", "delivered_orders", "late_orders",
+                    "longest_on_time_streak", "current_on_time_streak")
+            .orderBy(F.desc("longest_on_time_streak"), "seller_id"))
+
+
+SELLER_ON_TIME_STREAK_SQL = PRELUDE + """
+, so AS (SELECT DISTINCT i.seller_id, e.order_id, e.delivery_time, e.is_late
+         FROM e JOIN i USING (order_id) WHERE e.delivery_time IS NOT NULL),
+m AS (SELECT *, sum(is_late) OVER (PARTITION BY seller_id ORDER BY delivery_time, order_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island,
+             sum(is_late) OVER (PARTITION BY seller_id) AS all_late
+      FROM so),
+r AS (SELECT seller_id, island, all_late, count(*) AS run FROM m WHERE is_late = 0
+      GROUP BY seller_id, island, all_late),
+best AS (SELECT seller_id, max(run) AS longest, max(CASE WHEN island = all_late THEN run END) AS cur
+         FROM r GROUP BY seller_id),
+per AS (SELECT seller_id, count(*) AS delivered_orders, sum(is_late) AS late_orders FROM so GROUP BY seller_id)
+SELECT per.seller_id, s.seller_state, delivered_orders, late_orders,
+       coalesce(longest, 0) AS longest_on_time_streak, coalesce(cur, 0) AS current_on_time_streak
+FROM per JOIN merchants s USING (seller_id) LEFT JOIN best USING (seller_id)
+"""

@@ -213,3 +213,34 @@ FROM f JOIN i USING (order_id) JOIN shoppers c ON c.customer_id = f.customer_id
 WHERE f.delivered AND price IS NOT NULL AND freight_value IS NOT NULL
 GROUP BY c.customer_state
 """
+
+
+# --- state_month_freight_trend ---------------------------------------------
+
+def state_month_freight_trend(t: Tables) -> DataFrame:
+    """Freight as a share of item price per customer state and purchase month, to track shipping cost.
+
+    Delivered items with a known price, freight and purchase month; the
+    share is exact, from whole cents.
+    """
+    items = (delivered_items(t)
+             .filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+                     & F.col("order_month").isNotNull())
+             .join(t.shoppers.select("customer_id", "customer_state"), "customer_id"))
+    agg = items.groupBy("customer_state", "order_month").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("p"), F.sum("freight_value").alias("fr"))
+    return (agg.select(
+        "customer_state", "order_month", F.col("items").cast("long").alias("items"),
+        money(F.col("p")).alias("price_total"), money(F.col("fr")).alias("freight_total"),
+        div_round2(cents(F.col("fr")) * 100, cents(F.col("p"))).alias("freight_share_percent"))
+        .orderBy("customer_state", "order_month"))
+
+
+STATE_MONTH_FREIGHT_TREND_SQL = PRELUDE + f"""
+SELECT c.customer_state, f.order_month, count(*) AS items, {sql_money('sum(price)')} AS price_total,
+       {sql_money('sum(freight_value)')} AS freight_total,
+       {r2('100 * ' + sql_cents('sum(freight_value)'), sql_cents('sum(price)'))} AS freight_share_percent
+FROM f JOIN i USING (order_id) JOIN shoppers c ON c.customer_id = f.customer_id
+WHERE f.delivered AND price IS NOT NULL AND freight_value IS NOT NULL AND f.order_month IS NOT NULL
+GROUP BY c.customer_state, f.order_month
+"""

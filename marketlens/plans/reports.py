@@ -74,6 +74,14 @@ def category_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.category_delivery(load_tables(spark, folder))
 
 
+def seller_on_time_streak(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.seller_on_time_streak(load_tables(spark, folder))
+
+
+def category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.category_price_bands(load_tables(spark, folder))
+
+
 def delivery_lane_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_lane_matrix(load_tables(spark, folder))
 
@@ -166,6 +174,10 @@ def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return trends.freight_share_by_state(load_tables(spark, folder))
 
 
+def state_month_freight_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.state_month_freight_trend(load_tables(spark, folder))
+
+
 def top_categories_per_state(spark: SparkSession, folder: str) -> DataFrame:
     return leaders.top_categories_per_state(load_tables(spark, folder))
 

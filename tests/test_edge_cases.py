@@ -148,3 +148,54 @@ def test_empty_dashboard_gives_zero_orders_and_null_figures(spark):
     k = dashboard.dashboard_kpis(t).first()
     assert (k.total_revenue, k.total_orders, k.late_delivery_rate_percent, k.avg_delivery_days) == (
         None, 0, None, None)
+
+
+def test_price_bands_edges_nulls_and_order_grain(spark):
+    t = make_tables(spark, market_orders=[order("o1"), order("o2", delivered="2017-03-12 10:00:00"),
+                                          order("o3")],
+                    order_lines=[item("o1", 1, price=49.99), item("o1", 2, price=10.0),   # one band, once
+                                 item("o1", 3, price=50.0),                             # on an edge
+                                 item("o2", 1, price=500.0), item("o3", 1, price=None)])
+    rows = [(r.price_band, r.band_floor, r.delivered_orders, r.late_delivery_rate_percent)
+            for r in delivery.category_price_bands(t).collect()]
+    assert rows == [("0-50", 0, 1, Decimal("0.00")), ("50-100", 50, 1, Decimal("0.00")),
+                    ("500+", 500, 1, Decimal("100.00")), ("unknown", None, 1, Decimal("0.00"))]
+
+
+def _streaks_by_hand(deliveries):
+    """Longest and final on-time run per seller from (seller, order, delivered, late) tuples."""
+    out = {}
+    for seller in {d[0] for d in deliveries}:
+        run = best = 0
+        for _, _, _, late in sorted(d for d in deliveries if d[0] == seller):
+            run = 0 if late else run + 1
+            best = max(best, run)
+        out[seller] = (best, run)
+    return out
+
+
+def test_seller_streaks_cross_days_and_break_ties_by_order(spark):
+    import random
+
+    rng = random.Random(5)
+    deliveries, orders, items = [], [], []
+    for n in range(120):
+        seller = f"s{n % 3 + 1}"
+        day = 1 + rng.randrange(6)
+        hour = rng.choice([8, 8, 15])                      # repeated times force ties on order id
+        late = rng.random() < 0.25
+        oid = f"o{n:03d}"
+        delivered = f"2017-04-{day:02d} {hour:02d}:00:00"
+        estimate = f"2017-04-{day:02d} 00:00:00" if late else "2017-05-01 00:00:00"
+        orders.append(order(oid, bought="2017-03-20 10:00:00", delivered=delivered, estimate=estimate))
+        items += [item(oid, 1, seller=seller), item(oid, 2, seller=seller)]   # one delivery per pair
+        deliveries.append((seller, delivered, oid, late))
+    orders.append(order("junk", delivered="n/a"))          # no readable delivery time: not in a run
+    items.append(item("junk", 1, seller="s1"))
+    t = make_tables(spark, market_orders=orders, order_lines=items,
+                    merchants=[(s, "02000", "campinas", "SP") for s in ("s1", "s2", "s3")])
+    got = {r.seller_id: (r.longest_on_time_streak, r.current_on_time_streak, r.delivered_orders)
+           for r in delivery.seller_on_time_streak(t).collect()}
+    expected = _streaks_by_hand([(s, d, o, late) for s, d, o, late in deliveries])
+    assert {s: v[:2] for s, v in got.items()} == expected
+    assert sum(v[2] for v in got.values()) == 120
