@@ -364,13 +364,15 @@ def seller_on_time_streak(t: Tables) -> DataFrame:
     seg_key = ["seller_id", "day"]
     in_day = Window.partitionBy(*seg_key).orderBy("delivery_time", "order_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    marked = pairs.withColumn("lates_so_far", F.sum("is_late").over(in_day))
-    totals = marked.groupBy(*seg_key).agg(F.count(F.lit(1)).alias("n"), F.sum("is_late").alias("lates"))
-    runs = (marked.filter(F.col("is_late") == 0).groupBy(*seg_key, "lates_so_far")
-            .agg(F.count(F.lit(1)).alias("run")))
-    segments = (totals.join(runs, seg_key, "left")
-                .groupBy(*seg_key, "n", "lates")
-                .agg(F.coalesce(F.max("run"), F.lit(0)).alias("inner"),
+    whole_day = Window.partitionBy(*seg_key)
+    marked = pairs.select("*", F.sum("is_late").over(in_day).alias("lates_so_far"),
+                          F.count(F.lit(1)).over(whole_day).alias("n"),
+                          F.sum("is_late").over(whole_day).alias("lates"))
+    # Island k of a segment: the k-th late delivery and the on-time ones after it.
+    islands = (marked.groupBy(*seg_key, "n", "lates", "lates_so_far")
+               .agg(F.count_if(F.col("is_late") == 0).alias("run")))
+    segments = (islands.groupBy(*seg_key, "n", "lates")
+                .agg(F.max("run").alias("inner"),
                      F.coalesce(F.max(F.when(F.col("lates_so_far") == 0, F.col("run"))), F.lit(0)).alias("leading"),
                      F.coalesce(F.max(F.when(F.col("lates_so_far") == F.col("lates"), F.col("run"))),
                                 F.lit(0)).alias("trailing"))
