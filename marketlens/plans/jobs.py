@@ -188,14 +188,19 @@ def full_analysis_run(spark: SparkSession, tables_dir: str, out_root: str,
 _NO_NULL_MARKER = "\u0000"
 
 
-def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType,
+                   multi_line: bool = True) -> DataFrame:
     """Read one folder of headed CSV files by column name into the declared schema.
 
     Columns may come in any order and extra columns are ignored; a missing
-    declared column fails the load.
+    declared column fails the load. With `multi_line` (the default) a quoted
+    field may hold line breaks; Spark then reads each file whole in one
+    task, so a large export should arrive as many files. Exports known to
+    have no line breaks inside fields can pass False, and Spark splits each
+    file by `spark.sql.files.maxPartitionBytes`.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", _NO_NULL_MARKER).option("escape", '"').option("multiLine", True)
+           .option("nullValue", _NO_NULL_MARKER).option("escape", '"').option("multiLine", multi_line)
            .option("encoding", "UTF-8").csv(folder))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
@@ -203,12 +208,12 @@ def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_csv_tables(spark: SparkSession, csv_root: str, out_root: str) -> DataFrame:
+def load_csv_tables(spark: SparkSession, csv_root: str, out_root: str, multi_line: bool = True) -> DataFrame:
     """Load `<csv_root>/<table>/` CSV folders into Parquet tables; report rows loaded."""
     counts = []
     for name, schema in SCHEMAS.items():
         path = table_path(out_root, name)
-        write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", schema), path)
+        write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", schema, multi_line), path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

@@ -76,6 +76,24 @@ def test_csv_load_by_header_keeps_blank_and_null(spark, tmp_path):
     assert t.products.first().product_category_name == ""
 
 
+def test_csv_split_reading_matches_whole_file_reading(spark, tmp_path):
+    # Made-up orders export with no line breaks inside fields, large enough to be split.
+    (tmp_path / "c").mkdir()
+    header = ("order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+              "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date")
+    body = "".join(f'o{n},c{n},"delivered, ok",2017-01-01 10:00:00,,"",2017-01-05 10:00:00,\n'
+                   for n in range(20000))
+    (tmp_path / "c" / "x.csv").write_text(header + "\n" + body)
+    schema = jobs.SCHEMAS["market_orders"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        split = jobs.read_csv_table(spark, str(tmp_path / "c"), schema, multi_line=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert _bag(split) == _bag(jobs.read_csv_table(spark, str(tmp_path / "c"), schema))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_load_fails_on_missing_column(spark, tmp_path):
     (tmp_path / "c").mkdir()
     (tmp_path / "c" / "x.csv").write_text("order_id,customer_id\no1,c1\n")
