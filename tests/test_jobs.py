@@ -180,3 +180,19 @@ def test_streams_equal_batch_results_across_restart(spark, tmp_path):
     assert [(r.order_id, r.days_late) for r in late] == [("o3", 2)]
     landed = streams.read_landed(spark, dout, orders.schema)
     assert sorted(r.order_id for r in landed.collect()) == ["o1", "o2", "o3", "o4"]
+
+
+def test_batch_refresh_with_odd_purchase_texts(spark, tmp_path):
+    # Made-up orders whose batch keys hold a slash, a blank and a null purchase text.
+    rows = [order("o1"), order("o2", bought="2017/03/01 10:00:00"), order("o3", bought=""),
+            order("o4", bought=None), order("o5", bought="2017-04-02 10:00:00"),
+            order("o5", bought="2017-04-02 10:00:00")]
+    t = make_tables(spark, market_orders=rows,
+                    order_lines=[item(o) for o in ("o1", "o2", "o3", "o4", "o5")] + [item("o5", 2)],
+                    order_payments=[payment("o1"), payment("o1", seq=2, kind="voucher"), payment("o5")])
+    out = str(tmp_path / "odd-batches")
+    assert incremental.order_batches(t) == ["2017-03", "2017-04", "2017/03", "none"]
+    first = incremental.refresh_dashboard_in_batches(t, out, stop_after=2)
+    rest = incremental.refresh_dashboard_in_batches(t, out)
+    assert first + rest == incremental.order_batches(t)
+    assert _bag(incremental.read_batched_dashboard(spark, out)) == _bag(dashboard.dashboard_dataset(t))
