@@ -104,7 +104,9 @@ def _done_batches(spark: SparkSession, out_root: str) -> set[str]:
 BATCH = "batch"
 
 # Tables split by batch before a call's loop, with the key that ties each
-# row to its order's batch; merchants, products and labels are read whole.
+# row to its order's batch. Merchants, products and labels are read whole:
+# a product or seller sold in every batch would be written once per batch,
+# which costs as much as reading the lookup again for each.
 _STAGED_BY = {"market_orders": None, "order_lines": "order_id", "order_payments": "order_id",
               "shoppers": "customer_id"}
 
