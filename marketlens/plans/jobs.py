@@ -34,6 +34,18 @@ DASHBOARD_SCHEMA = T.StructType([
 ])
 
 
+def run_concurrently(tasks: list[Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent write jobs, up to `parallel` at once, from driver threads.
+
+    Each task submits its own Spark jobs; while one job's last small stage
+    holds a few task slots, another's stages use the rest. The first
+    failure is raised after the running tasks end.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(task) for task in tasks]:
+            done.result()
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -93,13 +105,18 @@ def write_item_sales_facts(t: Tables, path: str) -> DataFrame:
 
 # --- dedupe_raw_tables -----------------------------------------------------
 
-def dedupe_tables(t: Tables, out_root: str) -> DataFrame:
-    """Write each table with every distinct row once (all columns compared, nulls equal)."""
+def dedupe_tables(t: Tables, out_root: str, parallel: int = 4) -> DataFrame:
+    """Write each table with every distinct row once (all columns compared, nulls equal).
+
+    The seven tables are independent jobs, written up to `parallel` at once.
+    """
+    spark = t.spark
+    paths = {name: table_path(out_root, name) for name, _ in t.items()}
+    run_concurrently([lambda df=df, path=paths[name]: write_table(df.distinct(), path)
+                      for name, df in t.items()], parallel)
     parts = []
     for name, df in t.items():
-        path = table_path(out_root, name)
-        write_table(df.distinct(), path)
-        rows_out = (df.sparkSession.read.parquet(path)
+        rows_out = (spark.read.parquet(paths[name])
                     .agg(F.count(F.lit(1)).cast("long").alias("rows_out"))
                     .withColumn("table_name", F.lit(name)))
         rows_in = (df.agg(F.count(F.lit(1)).cast("long").alias("rows_in"))
@@ -171,9 +188,8 @@ def full_analysis_run(spark: SparkSession, tables_dir: str, out_root: str,
     """
     check_schemas(load_stored_tables(spark, tables_dir))
     t = load_tables(spark, tables_dir)
-    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
-        for done in [pool.submit(_write_report, t, name, out_root) for name in REPORTS]:
-            done.result()
+    run_concurrently([lambda name=name: _write_report(t, name, out_root) for name in REPORTS],
+                     parallel_reports)
     counts = [spark.read.parquet(f"{out_root}/{name}")
               .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(name).alias("output_name"), "row_count")
@@ -208,12 +224,19 @@ def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType,
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_csv_tables(spark: SparkSession, csv_root: str, out_root: str, multi_line: bool = True) -> DataFrame:
-    """Load `<csv_root>/<table>/` CSV folders into Parquet tables; report rows loaded."""
-    counts = []
-    for name, schema in SCHEMAS.items():
-        path = table_path(out_root, name)
-        write_table(read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", schema, multi_line), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+def load_csv_tables(spark: SparkSession, csv_root: str, out_root: str, multi_line: bool = True,
+                    parallel: int = 4) -> DataFrame:
+    """Load `<csv_root>/<table>/` CSV folders into Parquet tables; report rows loaded.
+
+    Every folder is checked for its columns before any table is written,
+    then the tables are loaded up to `parallel` at once.
+    """
+    frames = {name: read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", schema, multi_line)
+              for name, schema in SCHEMAS.items()}
+    run_concurrently([lambda df=df, name=name: write_table(df, table_path(out_root, name))
+                      for name, df in frames.items()], parallel)
+    counts = [spark.read.parquet(table_path(out_root, name))
+              .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count")
+              for name in SCHEMAS]
     return reduce(DataFrame.unionByName, counts)
