@@ -11,7 +11,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,11 +205,14 @@ _NO_NULL_MARKER = "\u0000"
 
 
 def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType,
-                   multi_line: bool = True) -> DataFrame:
+                   multi_line: bool = True, blank_as_null: bool = False) -> DataFrame:
     """Read one folder of headed CSV files by column name into the declared schema.
 
     Columns may come in any order and extra columns are ignored; a missing
-    declared column fails the load. With `multi_line` (the default) a quoted
+    declared column fails the load. An empty field reads as null and a
+    quoted empty string as ''; `blank_as_null` turns '' in text columns
+    into null as well, for callers whose reports should treat a blank as
+    unknown. With `multi_line` (the default) a quoted
     field may hold line breaks; Spark then reads each file whole in one
     task, so a large export should arrive as many files. Exports known to
     have no line breaks inside fields can pass False, and Spark splits each
@@ -221,17 +224,24 @@ def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType,
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{folder}: missing column(s) {', '.join(missing)}")
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    def typed(f: T.StructField) -> Column:
+        value = F.col(f"`{f.name}`").cast(f.dataType)
+        if blank_as_null and isinstance(f.dataType, T.StringType):
+            value = F.nullif(value, F.lit(""))
+        return value.alias(f.name)
+
+    return raw.select(*[typed(f) for f in schema.fields])
 
 
 def load_csv_tables(spark: SparkSession, csv_root: str, out_root: str, multi_line: bool = True,
-                    parallel: int = 4) -> DataFrame:
+                    parallel: int = 4, blank_as_null: bool = False) -> DataFrame:
     """Load `<csv_root>/<table>/` CSV folders into Parquet tables; report rows loaded.
 
     Every folder is checked for its columns before any table is written,
     then the tables are loaded up to `parallel` at once.
     """
-    frames = {name: read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", schema, multi_line)
+    frames = {name: read_csv_table(spark, f"{csv_root.rstrip('/')}/{name}", schema, multi_line,
+                                   blank_as_null)
               for name, schema in SCHEMAS.items()}
     run_concurrently([lambda df=df, name=name: write_table(df, table_path(out_root, name))
                       for name, df in frames.items()], parallel)

@@ -94,6 +94,19 @@ def test_csv_split_reading_matches_whole_file_reading(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_csv_blank_as_null_turns_quoted_blanks_into_nulls(spark, tmp_path):
+    # Made-up two-column export: one quoted blank, one empty field.
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c" / "x.csv").write_text(
+        "product_category_name,product_category_name_english\n\"\",a\nb,\n")
+    schema = jobs.SCHEMAS["category_names"]
+    kept = {tuple(r) for r in jobs.read_csv_table(spark, str(tmp_path / "c"), schema).collect()}
+    assert kept == {("", "a"), ("b", None)}
+    nulls = {tuple(r) for r in jobs.read_csv_table(spark, str(tmp_path / "c"), schema,
+                                                  blank_as_null=True).collect()}
+    assert nulls == {(None, "a"), ("b", None)}
+
+
 def test_csv_load_fails_on_missing_column(spark, tmp_path):
     (tmp_path / "c").mkdir()
     (tmp_path / "c" / "x.csv").write_text("order_id,customer_id\no1,c1\n")
