@@ -209,3 +209,14 @@ def test_batch_refresh_with_odd_purchase_texts(spark, tmp_path):
     rest = incremental.refresh_dashboard_in_batches(t, out)
     assert first + rest == incremental.order_batches(t)
     assert _bag(incremental.read_batched_dashboard(spark, out)) == _bag(dashboard.dashboard_dataset(t))
+
+
+def test_stream_counts_one_file_per_batch_drop_repeats_across_batches(spark, tmp_path):
+    rows = [order("o1"), order("o2", status="Shipped"), order("o1"), order("o3"), order("o2", status="Shipped")]
+    t = make_tables(spark, market_orders=rows)
+    src = tmp_path / "src"
+    for n, row in enumerate(rows):                 # one file per row, taken one per micro-batch
+        spark.createDataFrame([row], t.market_orders.schema).coalesce(1).write.parquet(str(src / f"p{n}"))
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    streams.run_order_status_counts(spark, f"{src}/*", ck, out, files_per_batch=1)
+    assert _bag(streams.read_order_status_counts(spark, out)) == _bag(revenue.order_status_distribution(t))
