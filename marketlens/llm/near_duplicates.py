@@ -25,8 +25,6 @@ from marketlens.llm.tables import stored, utf8
 #: A pair at similarity 0.75 shares no band once in about 12,000 pairs.
 BANDS, ROWS = 48, 6
 MIN_SIMILARITY_PERCENT = 75
-#: A group of copies meets this many different centers, so that few of its members stay apart from it.
-CENTERS = 8
 
 
 @cache
@@ -152,13 +150,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash", "n_shingles")
         .agg(F.min("doc_id").alias("first_id")), "distinct_sets")
     members = (sketches.join(distinct_sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-               .select("doc_id", "n_shingles", F.posexplode("bands").alias("place", "band"))
-               .withColumn("turn", F.xxhash64("doc_id", F.col("place") % CENTERS)).drop("place"))
-    centers = (members.groupBy("band").agg(F.min(F.struct("turn", "doc_id", "n_shingles")).alias("c"),
-                                           F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where("low < high").select("band", F.col("c.doc_id").alias("center"),
-                                           F.col("c.n_shingles").alias("center_size")))
-    buckets = stored(members.drop("turn").join(centers, "band"), "buckets")
+               .select("doc_id", "n_shingles", F.explode("bands").alias("band")))
+    # A sort-merge join at every size: both sides grow with the input, and a small run shows what a large one needs.
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").hint("merge")
+    shared = stored(members.join(shared, "band"), "shared_buckets")
+    # The text that others were copied from meets more of them than they meet each other, so it makes the best center.
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centers = (shared.join(met, "doc_id").groupBy("band").agg(F.max(F.struct("met", "doc_id", "n_shingles")).alias("c"))
+               .select("band", F.col("c.doc_id").alias("center"), F.col("c.n_shingles").alias("center_size")))
+    buckets = stored(shared.drop("n").join(centers, "band"), "buckets")
 
     star = (buckets.where("doc_id <> center").where(_alike_in_size("n_shingles", "center_size"))
             .select(F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b")).distinct())

@@ -114,7 +114,9 @@ class WordEncoder:
         return np.concatenate(parts), np.array(at)
 
 
-_encoder = cache(WordEncoder)
+@cache
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def binary_lengths(total: int, longest: int = SEQUENCE_TOKENS) -> list[int]:

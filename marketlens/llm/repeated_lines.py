@@ -53,7 +53,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = stored(places.groupBy("line_id").agg(F.min(F.struct("doc", "text_hash", "line_no")).alias("first"),
                                                   F.count("*").alias("places")), "lines")
     entries = _lines(docs).select("line_id", F.explode(_keys(F.col("line"))).alias("e")).select("line_id", "e.*")
-    mark = F.col("line_id").cast("int")  # half an id tells two lines apart well enough
+    mark = F.shiftright("line_id", 32).cast("int")  # half an id tells two lines apart well enough
     shared = stored(entries.groupBy("key").agg(F.min(mark).alias("a"), F.max(mark).alias("b"), F.max("own").alias("filed"))
                     .where("a <> b and filed").select("key"), "shared_keys")
     # Sort-merge joins at every size: these tables grow with the input, and a small run shows what a large one needs.
