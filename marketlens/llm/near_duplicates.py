@@ -175,11 +175,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .groupBy("band").agg(F.max(F.struct("n", "grp")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("band", F.col("top.grp").alias("main")))
     placed = stored(placed.join(largest, "band"), "unsettled")
-    placed = placed.join(_repeated_shingles(placed, docs), "doc_id")
+    own_bands = placed.groupBy("doc_id").agg(F.collect_list("band").alias("bands"))
+    placed = placed.join(_repeated_shingles(placed, docs), "doc_id").join(own_bands, "doc_id")
     apart = placed.where("grp <> main").select(
         "band", F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("grp").alias("other_grp"),
-        F.col("n_repeated").alias("other_repeated"))
+        F.col("n_repeated").alias("other_repeated"), F.col("bands").alias("other_bands"))
+    # Two texts that meet in several buckets are paired in one of them.
     rest = (placed.join(apart, "band").where("grp <> other_grp and (grp = main or doc_id < other)")
+            .where("band = array_min(array_intersect(bands, other_bands))")
             .where(_alike_in_size("n_shingles", "other_size"))
             .where((100 + MIN_SIMILARITY_PERCENT) * F.least("n_repeated", "other_repeated")
                    >= MIN_SIMILARITY_PERCENT * (F.col("n_shingles") + F.col("other_size")))
