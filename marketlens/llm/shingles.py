@@ -80,7 +80,7 @@ def shingle_sets(data: np.ndarray, at: np.ndarray, size: int = WORDS_PER_SHINGLE
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     whole = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size):
-        whole += words[i:len(words) - size + 1 + i] * factors[i]
+        whole += words[i:i + len(whole)] * factors[i]
     whole = mix(whole)
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= size:
