@@ -78,8 +78,8 @@ def div_round2(numer: Column, denom: Column) -> Column:
     decimal or double rounding can move a value across a half-cent tie.
     Null when denom is null or 0.
     """
-    n = numer.cast("long")
-    d = F.nullif(denom.cast("long"), F.lit(0))
+    n = numer.cast("decimal(38,0)")
+    d = F.nullif(denom.cast("decimal(38,0)"), F.lit(0))
     hundredths = F.call_function("div", F.abs(n) * 200 + d, d * 2)
     signed = F.when(n < 0, -hundredths).otherwise(hundredths)
     return (signed.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(3,2)")).cast(RESULT_DECIMAL)
@@ -103,4 +103,5 @@ def money_mean2(total: Column, count: Column) -> Column:
 def ratio2(numer_part: Column, numer_whole: Column,
            denom_part: Column, denom_whole: Column) -> Column:
     """(a/b) / (c/d) = (a*d) / (b*c), rounded to 2 places; null if c is 0."""
-    return div_round2(numer_part * denom_whole, numer_whole * denom_part)
+    a, b, c, d = (x.cast("decimal(19,0)") for x in (numer_part, numer_whole, denom_part, denom_whole))
+    return div_round2(a * d, b * c)

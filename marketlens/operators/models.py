@@ -106,28 +106,30 @@ def _time_split(df: DataFrame, share: float = 0.8):
 
 # --- late_delivery_classifier ----------------------------------------------
 
-def late_delivery_classifier(t: Tables, threshold: float = 0.5) -> DataFrame:
+def late_delivery_classifier(t: Tables, train_share: float = 0.8) -> DataFrame:
     """Train a late-delivery model on eligible orders and score the open ones.
 
-    Logistic regression over purchase-time features, with late orders
-    up-weighted to balance the classes. Returns every open order (status
-    created, approved, invoiced, processing or shipped) with its late
-    probability, and the held-out area under the ROC curve of the model.
+    Logistic regression over purchase-time features. A model of the earliest
+    `train_share` of orders gives the held-out area under the ROC curve and
+    the probability from which as many later orders are called late as are;
+    one of all labelled orders then scores every open order (status created,
+    approved, invoiced, processing or shipped).
     """
     feats = _materialized(order_features(t).filter(
         F.col("purchase_time").isNotNull() & F.col("promise_days").isNotNull()))
     eligible = (is_delivered() & present(PURCHASE) & present(DELIVERED_AT) & present(ESTIMATE))
     labelled = feats.filter(eligible).withColumn("label", F.col("is_late").cast("double"))
-    train, test = _time_split(labelled)
-    late_share = train.agg(F.avg("label")).first()[0] or 0.5
-    train = train.withColumn("w", F.when(F.col("label") == 1, 1 - late_share).otherwise(late_share))
-    model = Pipeline(stages=[*_feature_stages(),
-                             LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                                                maxIter=50, regParam=0.01)]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
+    train, test = _time_split(labelled, train_share)
+    pipeline = Pipeline(stages=[*_feature_stages(), LogisticRegression(featuresCol="features", labelCol="label",
+                                                                       maxIter=50, regParam=0.001)])
+    prob = vector_to_array("probability")[1]
+    judged = pipeline.fit(train).transform(test).withColumn("late_probability", prob)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(judged)
+    late_share = judged.agg(F.avg("label")).first()[0] or 0.0
+    threshold = judged.approxQuantile("late_probability", [1 - late_share], 0.001)[0]
+    model = pipeline.fit(labelled)
     open_orders = feats.filter(F.lower("order_status").isin(*OPEN_STATUSES))
     scored = model.transform(open_orders)
-    prob = vector_to_array("probability")[1]
     return scored.select(
         "order_id", F.lower("order_status").alias("order_status"), "customer_state", "seller_state",
         "product_category", "promise_days", prob.alias("late_probability"),
@@ -172,12 +174,13 @@ def _month_no(month: F.Column) -> F.Column:
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
 
 
-def monthly_revenue_forecast(t: Tables, horizon: int = 3, history: int = 12) -> DataFrame:
+def monthly_revenue_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     """Forecast delivered revenue per customer state for the months after the data.
 
-    Per state, a least-squares line through the monthly revenue of the last
-    `history` complete months (the newest month is left out: its orders are
-    mostly not delivered yet). Fitting uses the built-in regression
+    Per state, a least-squares line through the monthly revenue of all
+    complete months since the state's first sale; a month without sales
+    counts as 0. The newest month is left out: its orders are mostly not
+    delivered yet. Fitting uses the built-in regression
     aggregates, so each state reduces to a slope and an intercept.
     """
     items = delivered_items(t).filter(F.col("order_month").isNotNull())
@@ -189,12 +192,15 @@ def monthly_revenue_forecast(t: Tables, horizon: int = 3, history: int = 12) ->
     if last is None:
         return t.spark.createDataFrame([], "customer_state string, order_month string, months_ahead int, "
                                            "forecast_revenue decimal(38,2), slope_per_month double, fit_months bigint")
-    fit = monthly.filter((F.col("m") < last) & (F.col("m") >= last - history))
+    months = (monthly.groupBy("customer_state").agg(F.min("m").alias("first")).filter(F.col("first") < last)
+              .select("customer_state", F.explode(F.sequence(F.col("first"), F.lit(last - 1))).alias("m")))
+    fit = (months.join(monthly.select("customer_state", "m", "revenue"), ["customer_state", "m"], "left")
+           .fillna(0.0, ["revenue"]))
     lines = fit.groupBy("customer_state").agg(
         F.regr_slope("revenue", "m").alias("slope"), F.regr_intercept("revenue", "m").alias("intercept"),
         F.avg("revenue").alias("mean"), F.count(F.lit(1)).alias("n"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead")
-    future = lines.select("*", ahead).withColumn("fm", F.lit(last - 1) + F.col("months_ahead"))
+    future = lines.select("*", ahead).withColumn("fm", F.lit(last) + F.col("months_ahead"))
     value = F.coalesce(F.col("intercept") + F.col("slope") * F.col("fm"), F.col("mean"))
     label = F.format_string("%04d-%02d", (F.col("fm") / 12).cast("int"), F.col("fm") % 12 + 1)
     return (future.select(

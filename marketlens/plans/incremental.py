@@ -1,16 +1,15 @@
 """Keyed merges and batch-by-batch refreshes that survive a stop and restart.
 
-`merge_by_key` keeps a table as numbered versions (`<root>/version=N`). A
-merge reads the newest version, replaces rows whose key appears in the
+`merge_by_key` keeps a table as numbered versions, a folder each. A merge
+reads the newest complete version, replaces rows whose key appears in the
 batch, adds new keys, and writes the result as the next version, so a
 reader never sees a half-replaced table and a repeated merge of the same
 batch changes no row.
 
 `refresh_dashboard_in_batches` adds the dashboard rows of one order batch
-at a time. Each batch's rows go to their own partition, replaced as a whole
-if the batch runs again, and a batch is recorded as done only after its
-rows are written; a restart skips recorded batches and redoes at most the
-one that was interrupted.
+at a time. Each batch is one write to a folder of its own, which holds its
+rows and a record of its orders. A folder counts once its write is complete,
+so a restart redoes at most the batch that was interrupted.
 
 Before its loop, a call writes the orders, items, payments and shoppers of
 the batches it has still to do once, partitioned by batch, so each batch
@@ -19,36 +18,28 @@ reads only its own rows instead of scanning every item and payment again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from marketlens.functions.columns import present
+from marketlens.functions.columns import is_delivered, present
 from marketlens.operators.dashboard import dashboard_dataset
 from marketlens.operators.facts import PURCHASE
 from marketlens.plans.jobs import DASHBOARD_SCHEMA
+from marketlens.session import committed_folders
 from marketlens.sources.tables import Tables
 
 
 # --- versioned keyed table -------------------------------------------------
 
-def _read_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
 def current_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
-    """Newest version number (0 if none) and its rows."""
-    versions = _read_versions(spark, root)
-    if versions is None:
-        return 0, None
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
+    """Number of the newest completely written version (0 if none) and its rows."""
+    versions = committed_folders(spark, root)
+    if not versions:
         return 0, None
-    return int(newest), versions.filter(F.col("version") == newest).drop("version")
+    return int(versions[-1].rsplit("/", 1)[1].split("-")[0]), spark.read.parquet(versions[-1])
 
 
 def merge_by_key(spark: SparkSession, root: str, batch: DataFrame, key: str = "order_id") -> DataFrame:
@@ -56,7 +47,8 @@ def merge_by_key(spark: SparkSession, root: str, batch: DataFrame, key: str = "o
 
     Repeated identical rows of the batch count once. Stored rows whose key
     is in the batch are replaced, the rest kept; both sides are partitioned
-    on the key, so the anti join needs no further shuffle.
+    on the key, so the anti join needs no further shuffle. An interrupted
+    merge leaves a folder that no later merge or reader looks at.
     """
     batch_rows = batch.repartition(key).distinct()
     version, stored = current_version(spark, root)
@@ -65,15 +57,11 @@ def merge_by_key(spark: SparkSession, root: str, batch: DataFrame, key: str = "o
     else:
         kept = stored.select(*batch.columns).join(batch_rows.select(key), key, "left_anti")
         merged = kept.unionByName(batch_rows)
-    target = f"{root.rstrip('/')}/version={version + 1}"
-    merged.write.mode("error").parquet(target)
+    target = f"{root.rstrip('/')}/{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(target)
     return spark.read.parquet(target).select(*batch.columns)
 
 
-def read_keyed_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return current_version(spark, root)[1]
-
-
 # --- batch-by-batch dashboard ----------------------------------------------
 
 NO_TIME_BATCH = "none"
@@ -84,21 +72,38 @@ def batch_key() -> F.Column:
     return F.when(present(PURCHASE), F.substring(PURCHASE, 1, 7)).otherwise(F.lit(NO_TIME_BATCH))
 
 
-def order_batches(t: Tables) -> list[str]:
-    """Batch keys in processing order: ascending, the blank-time batch last.
+def order_batches(orders: DataFrame) -> list[str]:
+    """Batch keys of orders in processing order: ascending, the blank-time batch last.
 
     One key per purchase month; the list is small whatever the data size.
     """
-    keys = [r[0] for r in t.market_orders.select(batch_key().alias("b")).distinct().collect()]
+    keys = [r[0] for r in orders.select(batch_key().alias("b")).distinct().collect()]
     timed = sorted(k for k in keys if k != NO_TIME_BATCH)
     return timed + ([NO_TIME_BATCH] if NO_TIME_BATCH in keys else [])
 
 
-def _done_batches(spark: SparkSession, out_root: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{out_root}/progress").select("batch").collect()}
-    except AnalysisException:
-        return set()
+#: Marks the rows that record an order as processed, with its state at that time.
+DELIVERED = "was_delivered"
+
+
+def _was_delivered() -> F.Column:
+    return F.coalesce(is_delivered(), F.lit(False))
+
+
+def _written(spark: SparkSession, out_root: str) -> DataFrame | None:
+    folders = committed_folders(spark, f"{out_root}/batches")
+    schema = T.StructType([*DASHBOARD_SCHEMA.fields, T.StructField(DELIVERED, T.BooleanType())])
+    return spark.read.schema(schema).parquet(*folders) if folders else None
+
+
+def new_orders(t: Tables, out_root: str) -> DataFrame:
+    """Orders that no earlier batch has processed, or only before they were delivered."""
+    written = _written(t.spark, out_root)
+    if written is None:
+        return t.market_orders
+    done = written.filter(F.col(DELIVERED).isNotNull()).select("order_id", DELIVERED)
+    return (t.market_orders.withColumn(DELIVERED, _was_delivered())
+            .join(done, ["order_id", DELIVERED], "left_anti").select(*t.market_orders.columns))
 
 
 BATCH = "batch"
@@ -111,21 +116,21 @@ _STAGED_BY = {"market_orders": None, "order_lines": "order_id", "order_payments"
               "shoppers": "customer_id"}
 
 
-def _stage_batches(t: Tables, staging: str, todo: list[str]) -> Tables:
-    """Write the rows of the `todo` batches partitioned by batch; return them as tables.
+def _stage_batches(t: Tables, fresh: DataFrame, staging: str, todo: list[str]) -> Tables:
+    """Write the rows of the `fresh` orders' `todo` batches partitioned by batch; return them as tables.
 
     Each item, payment and shopper row takes the batch of the order it
-    belongs to. The written folders replace those of an earlier call.
+    belongs to.
     """
     spark = t.spark
-    orders = t.market_orders.withColumn(BATCH, batch_key()).filter(F.col(BATCH).isin(todo))
+    orders = fresh.withColumn(BATCH, batch_key()).filter(F.col(BATCH).isin(todo))
     order_batch = orders.select("order_id", "customer_id", BATCH).distinct()
     frames = {}
     for name, key in _STAGED_BY.items():
         df = orders if key is None else getattr(t, name).join(
             order_batch.select(key, BATCH).distinct(), key)
         path = f"{staging}/{name}"
-        (df.sortWithinPartitions(BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path))
+        (df.sortWithinPartitions(BATCH).write.partitionBy(BATCH).parquet(path))
         schema = T.StructType(getattr(t, name).schema.fields + [T.StructField(BATCH, T.StringType())])
         frames[name] = spark.read.schema(schema).parquet(path)
     return Tables(**{**dict(t.items()), **frames})
@@ -137,31 +142,28 @@ def _batch_tables(staged: Tables, key: str) -> Tables:
 
 
 def refresh_dashboard_in_batches(t: Tables, out_root: str, stop_after: int | None = None) -> list[str]:
-    """Process order batches in order, adding each batch's dashboard rows.
+    """Process the new orders' batches in order, adding each batch's dashboard rows.
 
     Returns the batches processed in this call. `stop_after` ends the call
-    after that many batches, as a stop would.
+    after that many batches, as a stop would. An order that arrives later for
+    a month already processed is new, and is added by the next call.
     """
-    spark = t.spark
-    done = _done_batches(spark, out_root)
-    todo = [key for key in order_batches(t) if key not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
+    fresh = new_orders(t, out_root)
+    todo = order_batches(fresh)[:stop_after]
     if not todo:
         return []
-    staged = _stage_batches(t, f"{out_root}/staging", todo)
-    processed: list[str] = []
+    staged = _stage_batches(t, fresh, f"{out_root}/staging-{uuid.uuid4().hex[:8]}", todo)
     for key in todo:
-        rows = dashboard_dataset(_batch_tables(staged, key)).withColumn(BATCH, F.lit(key))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(f"{out_root}/rows"))
-        (spark.createDataFrame([(key,)], "batch string")
-         .write.mode("append").parquet(f"{out_root}/progress"))
-        processed.append(key)
-    return processed
+        batch = _batch_tables(staged, key)
+        record = batch.market_orders.select("order_id", _was_delivered().alias(DELIVERED)).distinct()
+        (dashboard_dataset(batch).unionByName(record, allowMissingColumns=True)
+         .write.parquet(f"{out_root}/batches/{uuid.uuid4().hex}"))
+    return todo
 
 
 def read_batched_dashboard(spark: SparkSession, out_root: str) -> DataFrame:
     """All dashboard rows written so far, with the eleven dashboard columns."""
-    schema = T.StructType(DASHBOARD_SCHEMA.fields + [T.StructField(BATCH, T.StringType())])
-    return spark.read.schema(schema).parquet(f"{out_root}/rows").select(*DASHBOARD_SCHEMA.fieldNames())
+    written = _written(spark, out_root)
+    if written is None:
+        return spark.createDataFrame([], DASHBOARD_SCHEMA)
+    return written.filter(F.col(DELIVERED).isNull()).select(*DASHBOARD_SCHEMA.fieldNames())

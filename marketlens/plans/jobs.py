@@ -46,6 +46,11 @@ def run_concurrently(tasks: list[Callable[[], None]], parallel: int = 4) -> None
             done.result()
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Group rows by month for a partitioned write; a month too large for one task gets several."""
+    return df.hint("rebalance", F.col("order_month"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -66,15 +71,25 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def export_dashboard(dash: DataFrame, path: str) -> DataFrame:
     """Write dashboard rows partitioned by order_month; return rows written per month."""
-    write_table(dash.repartition("order_month"), path, partition_by="order_month")
+    write_table(by_month(dash), path, partition_by="order_month")
     return (read_export(dash.sparkSession, path).groupBy("order_month")
             .agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
             .orderBy("order_month"))
 
 
+def export_dashboard_csv(dash: DataFrame, path: str) -> DataFrame:
+    """Write dashboard rows as CSV with a header in every file; return them as read back.
+
+    Null is an empty field and '' a quoted empty string.
+    """
+    (dash.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return read_csv_table(dash.sparkSession, path, DASHBOARD_SCHEMA)
+
+
 def dashboard_refresh(t: Tables, path: str) -> DataFrame:
     """Rebuild the dashboard from the raw tables, replace the export, return its headline figures."""
-    write_table(dashboard.dashboard_dataset(t).repartition("order_month"), path, partition_by="order_month")
+    write_table(by_month(dashboard.dashboard_dataset(t)), path, partition_by="order_month")
     return dashboard.kpis_of(read_export(t.spark, path))
 
 
@@ -98,7 +113,7 @@ ITEM_SALES_FACTS_COLUMNS = ("order_id", "order_item_id", "order_month", "custome
 
 def write_item_sales_facts(t: Tables, path: str) -> DataFrame:
     """Write the item fact table partitioned by order_month and return it as read back."""
-    write_table(item_sales_facts(t).repartition("order_month"), path, partition_by="order_month")
+    write_table(by_month(item_sales_facts(t)), path, partition_by="order_month")
     back = t.spark.read.parquet(path)
     return back.select(*ITEM_SALES_FACTS_COLUMNS)
 
@@ -204,6 +219,20 @@ def full_analysis_run(spark: SparkSession, tables_dir: str, out_root: str,
 _NO_NULL_MARKER = "\u0000"
 
 
+def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
+    """The files of a folder, those with the same header line together."""
+    lines = spark.read.text(folder).select(F.col("_metadata.file_path").alias("file"), "value",
+                                           F.col("_metadata.file_block_start").alias("block"),
+                                           F.monotonically_increasing_id().alias("line"))
+    headers = (lines.filter("block = 0").groupBy("file")
+               .agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")))
+    groups = sorted(r.files for r in headers.collect())
+    if not groups:
+        raise ValueError(f"{folder}: no file with a header")
+    return groups
+
+
 def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType,
                    multi_line: bool = True, blank_as_null: bool = False) -> DataFrame:
     """Read one folder of headed CSV files by column name into the declared schema.
@@ -218,19 +247,22 @@ def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType,
     have no line breaks inside fields can pass False, and Spark splits each
     file by `spark.sql.files.maxPartitionBytes`.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", _NO_NULL_MARKER).option("escape", '"').option("multiLine", multi_line)
-           .option("encoding", "UTF-8").csv(folder))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{folder}: missing column(s) {', '.join(missing)}")
     def typed(f: T.StructField) -> Column:
         value = F.col(f"`{f.name}`").cast(f.dataType)
         if blank_as_null and isinstance(f.dataType, T.StringType):
             value = F.nullif(value, F.lit(""))
         return value.alias(f.name)
 
-    return raw.select(*[typed(f) for f in schema.fields])
+    frames = []
+    for files in _files_by_header(spark, folder):
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("nullValue", _NO_NULL_MARKER).option("escape", '"').option("multiLine", multi_line)
+               .option("encoding", "UTF-8").csv(files))
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"{files[0]}: missing column(s) {', '.join(missing)}")
+        frames.append(raw.select(*[typed(f) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def load_csv_tables(spark: SparkSession, csv_root: str, out_root: str, multi_line: bool = True,

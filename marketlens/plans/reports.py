@@ -296,6 +296,11 @@ def export_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_dashboard(dashboard.dashboard_dataset(t), output_dir(spark, "dashboard_export"))
 
 
+def export_dashboard_csv(spark: SparkSession, folder: str) -> DataFrame:
+    dash = dashboard.dashboard_dataset(load_tables(spark, folder))
+    return jobs.export_dashboard_csv(dash, output_dir(spark, "dashboard_csv"))
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.dashboard_refresh(load_tables(spark, folder), output_dir(spark, "dashboard_export"))
 

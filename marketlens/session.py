@@ -66,6 +66,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """The sub-folders of `root` whose write was completed, ordered by name."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or [])
+
+
 def strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

@@ -31,6 +31,14 @@ def test_export_round_trip_and_rerun(spark, data_dir, tmp_path):
     assert any(name.startswith("order_month=") for name in os.listdir(path))
 
 
+def test_csv_export_reads_back_unchanged(spark, data_dir, tmp_path):
+    dash = dashboard.dashboard_dataset(load_tables(spark, f"{data_dir}/odd"))
+    # Made-up categories that CSV has to quote, beside null and an empty text.
+    odd = F.array(*[F.lit(x) for x in ('a,"b"', " x ", "two\nlines", "back\\slash", "", None, "são")])
+    dash = dash.withColumn("product_category", F.get(odd, F.pmod(F.hash("order_id"), F.lit(7))))
+    assert _bag(jobs.export_dashboard_csv(dash, str(tmp_path / "csv"))) == _bag(dash)
+
+
 def test_dashboard_refresh_returns_kpis_of_export(spark, data_dir, tmp_path):
     t = load_tables(spark, f"{data_dir}/odd")
     got = jobs.dashboard_refresh(t, str(tmp_path / "dash")).collect()
@@ -135,7 +143,7 @@ def test_batch_refresh_survives_stop_and_restart(spark, data_dir, tmp_path):
     out = str(tmp_path / "batches")
     first = incremental.refresh_dashboard_in_batches(t, out, stop_after=3)
     rest = incremental.refresh_dashboard_in_batches(t, out)
-    assert len(first) == 3 and first + rest == incremental.order_batches(t)
+    assert len(first) == 3 and first + rest == incremental.order_batches(t.market_orders)
     assert incremental.refresh_dashboard_in_batches(t, out) == []
     assert _bag(incremental.read_batched_dashboard(spark, out)) == _bag(dashboard.dashboard_dataset(t))
 
@@ -204,10 +212,10 @@ def test_batch_refresh_with_odd_purchase_texts(spark, tmp_path):
                     order_lines=[item(o) for o in ("o1", "o2", "o3", "o4", "o5")] + [item("o5", 2)],
                     order_payments=[payment("o1"), payment("o1", seq=2, kind="voucher"), payment("o5")])
     out = str(tmp_path / "odd-batches")
-    assert incremental.order_batches(t) == ["2017-03", "2017-04", "2017/03", "none"]
+    assert incremental.order_batches(t.market_orders) == ["2017-03", "2017-04", "2017/03", "none"]
     first = incremental.refresh_dashboard_in_batches(t, out, stop_after=2)
     rest = incremental.refresh_dashboard_in_batches(t, out)
-    assert first + rest == incremental.order_batches(t)
+    assert first + rest == incremental.order_batches(t.market_orders)
     assert _bag(incremental.read_batched_dashboard(spark, out)) == _bag(dashboard.dashboard_dataset(t))
 
 
@@ -220,3 +228,54 @@ def test_stream_counts_one_file_per_batch_drop_repeats_across_batches(spark, tmp
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     streams.run_order_status_counts(spark, f"{src}/*", ck, out, files_per_batch=1)
     assert _bag(streams.read_order_status_counts(spark, out)) == _bag(revenue.order_status_distribution(t))
+
+
+def test_order_arriving_late_for_a_processed_month_is_added_once(spark, tmp_path):
+    lines = [item(o) for o in ("o1", "o2", "o3")]
+    def tables(*orders):
+        return make_tables(spark, market_orders=list(orders), order_lines=lines,
+                           order_payments=[payment(o) for o in ("o1", "o2", "o3")])
+    out = str(tmp_path / "late")
+    incremental.refresh_dashboard_in_batches(tables(order("o1"), order("o3", status="shipped")), out)
+    everything = tables(order("o1"), order("o2"), order("o3"))
+    assert incremental.refresh_dashboard_in_batches(everything, out) == ["2017-03"]
+    assert incremental.refresh_dashboard_in_batches(everything, out) == []
+    assert _bag(incremental.read_batched_dashboard(spark, out)) == _bag(dashboard.dashboard_dataset(everything))
+
+
+def test_merge_ignores_an_interrupted_version(spark, tmp_path):
+    root = tmp_path / "keyed"
+    t = make_tables(spark, market_orders=[order("o1"), order("o2")])
+    incremental.merge_by_key(spark, str(root), t.market_orders)
+    # A version whose write stopped half way: rows, but no marker of completion.
+    t.market_orders.limit(1).write.parquet(str(root / "00000002-stopped"))
+    (root / "00000002-stopped" / "_SUCCESS").unlink()
+    merged = incremental.merge_by_key(spark, str(root), make_tables(spark, market_orders=[order("o3")]).market_orders)
+    assert {r.order_id for r in merged.collect()} == {"o1", "o2", "o3"}
+
+
+def test_large_month_is_written_in_several_files(spark, data_dir, tmp_path):
+    t = load_tables(spark, f"{data_dir}/sf0.1")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    try:
+        jobs.export_dashboard(dashboard.dashboard_dataset(t), str(tmp_path / "split"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert max(len(list(month.glob("*.parquet"))) for month in (tmp_path / "split").glob("order_month=*")) > 1
+    assert _bag(jobs.read_export(spark, str(tmp_path / "split"))) == _bag(dashboard.dashboard_dataset(t))
+
+
+def test_csv_files_with_other_column_orders(spark, tmp_path):
+    from pyspark.sql import types as T
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("name,id\ny,2\n")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+    assert _bag(jobs.read_csv_table(spark, str(tmp_path), schema)) == Counter([(1, "x"), (2, "y")])
+
+
+def test_ratio_of_very_large_counts(spark):
+    from marketlens.functions.columns import ratio2
+    big = 100_000_000_000
+    row = spark.range(1).select(ratio2(*[F.lit(n * big) for n in (3, 10, 2, 10)])).first()
+    assert float(row[0]) == 1.5

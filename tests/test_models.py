@@ -15,6 +15,8 @@ def test_late_classifier_ranks_late_orders_above_chance(spark, data_dir):
     assert rows, "open orders are scored"
     assert rows[0].holdout_auc > 0.55
     assert all(0.0 <= r.late_probability <= 1.0 for r in rows)
+    # Late deliveries run near 7%; probabilities of open orders are of that order.
+    assert 0.01 < sum(r.late_probability for r in rows) / len(rows) < 0.2
     assert {r.order_status for r in rows} <= set(models.OPEN_STATUSES)
     assert scored.select("order_id").distinct().count() == len(rows)
 
@@ -32,6 +34,9 @@ def test_forecast_covers_every_state_and_horizon(spark, data_dir):
     assert len(rows) == 3 * len(states) and len(states) > 10
     assert all(r.forecast_revenue >= 0 for r in rows)
     assert sorted({r.months_ahead for r in rows}) == [1, 2, 3]
+    newest = t.market_orders.filter("lower(order_status) = 'delivered'").agg(
+        F.max(F.substring("order_purchase_timestamp", 1, 7))).first()[0]
+    assert min(r.order_month for r in rows) > newest
 
 
 def test_segments_cover_every_buying_person(spark, data_dir):
