@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
 from marketlens.llm.shingles import mix, shingle_sets
-from marketlens.llm.tables import stored, utf8
+from marketlens.llm.tables import rows_named, stored, utf8
 
 #: A pair at similarity 0.75 shares no band once in about 12,000 pairs.
 BANDS, ROWS = 48, 6
 MIN_SIMILARITY_PERCENT = 75
+#: Hash ranges whose parity is compared before full sets are; it tells apart sets of up to about this many shingles.
+PARITY_BITS = 1024
 
 
 @cache
@@ -53,20 +55,32 @@ def _bands(values: np.ndarray) -> np.ndarray:
     return mix((values.reshape(BANDS, ROWS) * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of PARITY_BITS hash ranges holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as ranges with unequal
+    parity, which rules pairs out without ever losing a similar one.
+    """
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-            sizes, marks, bands = [], [], []
+            sizes, marks, bands, odd = [], [], [], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(*utf8(part.column("text"))):
                 sizes.append(len(shingles))
                 marks.append(mix(shingles).sum(dtype=np.uint64))
+                odd.append(parities(shingles))
                 bands.append(_bands(signature(shingles)) if len(shingles) else np.zeros(0, np.uint64))
             ends = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(np.array(marks, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(ends, np.concatenate(bands).view(np.int64)),
-            ], ["doc_id", "n_shingles", "set_hash", "bands"])
+                pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * (PARITY_BITS // 64), np.concatenate(odd)),
+            ], ["doc_id", "n_shingles", "set_hash", "bands", "parities"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,40 +109,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar over full shingle sets.
 
-    Only texts named in a pair are read again; the sets are made on the way
-    to the join, so no table of all sets is ever written.
+    Only texts named in a pair are read again, and only their sets are shuffled.
     """
-    named = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(docs.join(named, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(rows_named(docs, named).mapInArrow(_sets, "doc_id long, shingles binary")
                   .dropDuplicates(["doc_id"]), "sets")
+    left = rows_named(sets, pairs.select(F.col("a").alias("doc_id")))
     joined = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set")), "b")
-              .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a"))
+              .join(left.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a"))
     return joined.select("a", "b", "left_set", "right_set").mapInArrow(_shared, "a long, b long")
 
 
-def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _sets(batches):
-        lists = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(lists or [np.zeros(0, np.int64)]))],
-            ["doc_id", "shingles"])
-
-
-def _repeated_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """How many of each member's shingles occur in any other member.
-
-    It bounds what a pair can have in common, so copies with many edits of
-    their own drop out without being compared with each other member.
-    """
-    named = members.select("doc_id", "n_shingles").distinct()
-    rows = (docs.join(named, "doc_id", "left_semi").mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")
-            .dropDuplicates(["doc_id"]).select("doc_id", F.explode("shingles").alias("shingle")))
-    rows = stored(rows, "shingles")
-    repeated = rows.groupBy("shingle").count().where("count > 1")
-    return rows.join(repeated, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n_repeated"))
-
-
 def _alike_in_size(a: str, b: str):
     return ((100 * F.least(a, b)) >= (MIN_SIMILARITY_PERCENT * F.greatest(a, b)))
 
@@ -144,8 +135,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links with nothing, has a null component_id and is kept.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_hash long, bands array<long>"),
-                      "sketches")
+    sketches = stored(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_hash long, bands array<long>, "
+                                               "parities array<long>"), "sketches")
     distinct_sets = stored(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash", "n_shingles")
         .agg(F.min("doc_id").alias("first_id")), "distinct_sets")
@@ -161,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = stored(shared.drop("n").join(centers, "band"), "buckets")
 
     star = (buckets.where("doc_id <> center").where(_alike_in_size("n_shingles", "center_size"))
-            .select(F.least("center", "doc_id").alias("a"), F.greatest("center", "doc_id").alias("b")).distinct())
+            .select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct())
     star = stored(star, "star")
     links = stored(_confirmed(star, docs), "star_links")
     groups = stored(components(links), "groups")
@@ -176,18 +167,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .where("groups > 1").select("band", F.col("top.grp").alias("main")))
     placed = stored(placed.join(largest, "band"), "unsettled")
     own_bands = placed.groupBy("doc_id").agg(F.collect_list("band").alias("bands"))
-    placed = placed.join(_repeated_shingles(placed, docs), "doc_id").join(own_bands, "doc_id")
+    odd = rows_named(sketches, own_bands).select("doc_id", "parities").dropDuplicates(["doc_id"])
+    placed = placed.join(own_bands.join(odd, "doc_id"), "doc_id")
     apart = placed.where("grp <> main").select(
         "band", F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("grp").alias("other_grp"),
-        F.col("n_repeated").alias("other_repeated"), F.col("bands").alias("other_bands"))
+        F.col("bands").alias("other_bands"), F.col("parities").alias("other_parities"))
+    # Spelled out term by term, as compiled code: array functions with a lambda are interpreted, once for each pair.
+    unequal = sum(F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("other_parities")[i])) for i in range(PARITY_BITS // 64))
     # Two texts that meet in several buckets are paired in one of them.
     rest = (placed.join(apart, "band").where("grp <> other_grp and (grp = main or doc_id < other)")
-            .where("band = array_min(array_intersect(bands, other_bands))")
             .where(_alike_in_size("n_shingles", "other_size"))
-            .where((100 + MIN_SIMILARITY_PERCENT) * F.least("n_repeated", "other_repeated")
-                   >= MIN_SIMILARITY_PERCENT * (F.col("n_shingles") + F.col("other_size")))
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-            .distinct().join(star, ["a", "b"], "left_anti"))
+            .where((100 + MIN_SIMILARITY_PERCENT) * unequal
+                   <= (100 - MIN_SIMILARITY_PERCENT) * (F.col("n_shingles") + F.col("other_size")))
+            .where("band = array_min(array_intersect(bands, other_bands))")
+            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     more = _confirmed(stored(rest, "rest"), docs)
     groups = components(more.unionByName(
         groups.select(F.col("component_id").alias("a"), F.col("node").alias("b"))))
