@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import div_round2, mean2, percent2, ratio2
+from marketlens.functions.columns import div_round2, mean2, parse_time, percent2, ratio2
 from marketlens.operators.facts import (
     delivery_aggs,
     delivery_columns,
@@ -18,7 +18,7 @@ from marketlens.operators.facts import (
     eligible_orders,
     product_categories,
 )
-from marketlens.operators.sql_common import PRELUDE, delivery_measures, r2
+from marketlens.operators.sql_common import PRELUDE, delivery_measures, r2, ts
 from marketlens.sources.tables import Tables
 
 
@@ -419,3 +419,46 @@ SELECT per.seller_id, s.seller_state, delivered_orders, late_orders,
        coalesce(longest, 0) AS longest_on_time_streak, coalesce(cur, 0) AS current_on_time_streak
 FROM per JOIN merchants s USING (seller_id) LEFT JOIN best USING (seller_id)
 """
+
+
+# --- late_delivery_causes --------------------------------------------------
+
+def late_delivery_causes(t: Tables) -> DataFrame:
+    """Late orders per customer state by cause: a seller who shipped after a limit, or the carrier.
+
+    The cause is unknown if the hand-over to the carrier has no time or no
+    item has a shipping limit. Only late orders reach the joins.
+    """
+    late = (_with_state(t, eligible_orders(t, "order_delivered_carrier_date").where("is_late = 1"))
+            .withColumn("carrier_time", parse_time("order_delivered_carrier_date")))
+    limits = t.order_lines.groupBy("order_id").agg(F.min(parse_time("shipping_limit_date")).alias("first_limit"))
+    seller_late = F.col("carrier_time") > F.col("first_limit")  # null if either is unknown
+    handover = F.datediff(F.to_date("carrier_time"), F.to_date("purchase_time"))
+    transit = F.datediff(F.to_date("delivery_time"), F.to_date("carrier_time"))
+    return (late.join(limits, "order_id", "left").groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("late_orders"),
+                 F.count_if(seller_late).alias("seller_caused"),
+                 F.count_if(~seller_late).alias("carrier_caused"),
+                 F.count_if(seller_late.isNull()).alias("unknown_cause"),
+                 mean2(F.sum(handover), F.count(handover)).alias("avg_handover_days"),
+                 mean2(F.sum(transit), F.count(transit)).alias("avg_transit_days"))
+            .orderBy(F.desc("late_orders"), "customer_state"))
+
+
+LATE_DELIVERY_CAUSES_SQL = PRELUDE + f""",
+late AS (
+  SELECT c.customer_state, {ts('e.order_delivered_carrier_date')} AS carrier_time, purchase_time, delivery_time,
+         (SELECT min({ts('i.shipping_limit_date')}) FROM i WHERE i.order_id = e.order_id) AS first_limit
+  FROM e JOIN shoppers c USING (customer_id) WHERE is_late = 1
+),
+d AS (
+  SELECT *, date_diff('day', CAST(purchase_time AS DATE), CAST(carrier_time AS DATE)) AS handover,
+         date_diff('day', CAST(carrier_time AS DATE), CAST(delivery_time AS DATE)) AS transit
+  FROM late
+)
+SELECT customer_state, count(*), count(*) FILTER (carrier_time > first_limit),
+       count(*) FILTER (carrier_time <= first_limit),
+       count(*) FILTER (carrier_time IS NULL OR first_limit IS NULL),
+       {r2('sum(handover)', 'count(handover)')}, {r2('sum(transit)', 'count(transit)')}
+FROM d GROUP BY customer_state
+"""

@@ -62,6 +62,10 @@ def state_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.state_delivery(load_tables(spark, folder))
 
 
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_delivery_causes(load_tables(spark, folder))
+
+
 def high_volume_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.high_volume_state_delivery(load_tables(spark, folder))
 
