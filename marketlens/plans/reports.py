@@ -19,11 +19,12 @@ from marketlens.operators import (
     payments,
     quality,
     revenue,
+    reviews,
     trends,
 )
 from marketlens.plans import jobs
 from marketlens.session import output_dir
-from marketlens.sources.tables import load_stored_tables, load_tables
+from marketlens.sources.tables import load_reviews, load_stored_tables, load_tables
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +67,10 @@ def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_delivery_causes(load_tables(spark, folder))
 
 
+def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_score_by_delay(load_tables(spark, folder), load_reviews(spark, folder))
+
+
 def high_volume_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.high_volume_state_delivery(load_tables(spark, folder))
 

@@ -72,6 +72,17 @@ CATEGORY_NAMES_SCHEMA = T.StructType([
     T.StructField("product_category_name_english", T.StringType()),
 ])
 
+# Reviews are read by the satisfaction reports alone and are not part of Tables.
+REVIEWS_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("review_score", T.IntegerType()),
+    T.StructField("review_comment_title", T.StringType()),
+    T.StructField("review_comment_message", T.StringType()),
+    T.StructField("review_creation_date", T.StringType()),
+    T.StructField("review_answer_timestamp", T.StringType()),
+])
+
 # Stored table name -> schema, in the order the tables are reported.
 SCHEMAS: dict[str, T.StructType] = {
     "market_orders": ORDERS_SCHEMA,
@@ -131,6 +142,11 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
                      for name in TABLE_NAMES})
 
 
+def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the reviews stored as `<folder>/order_reviews.parquet`."""
+    return spark.read.schema(REVIEWS_SCHEMA).parquet(table_path(folder, "order_reviews"))
+
+
 def load_stored_tables(spark: SparkSession, folder: str) -> Tables:
     """Read the seven tables with the schemas their files declare (for schema checks)."""
     return Tables(**{name: spark.read.parquet(table_path(folder, name)) for name in TABLE_NAMES})
