@@ -103,21 +103,31 @@ def _apart_from_seeds(found: DataFrame) -> DataFrame:
 
 
 def score_instances(edges: DataFrame) -> DataFrame:
-    """Score the instances of (pattern, instance, seed): seeds have 1, others the mean score of their patterns.
+    """The instances trusted by their context, from (pattern, instance, seed, place); a place is a pair of words around an instance.
 
-    A pattern's score is the mean score of its different instances, or 0 with fewer than MIN_SEEDS seeds.
+    A pattern's score is the mean score of its different instances; patterns
+    with fewer than MIN_SEEDS seeds say nothing yet. A place counts as its
+    better pattern, and an instance has the mean score of its places. Trusted
+    instances are seeds from the next round on, so that words which only stand
+    beside them become patterns too.
     """
-    edges = stored(edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "context_graph")
-    scores = edges.withColumn("score", F.col("seed").cast("double"))
+    edges = stored(edges.distinct(), "context_graph")
+    links = edges.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    scores, trusted = links, None
     for step in range(ROUNDS):
-        patterns = scores.groupBy("pattern").agg(
-            F.when(F.count_if("seed") >= MIN_SEEDS, F.avg("score")).otherwise(0.0).alias("trust"))
-        instances = (edges.where("not seed").join(patterns, "pattern").groupBy("instance")
-                     .agg(F.avg("trust").alias("trust")))
+        patterns = (scores.groupBy("pattern").agg(F.count_if(F.col("score") == 1).alias("seeds"), F.avg("score").alias("trust"))
+                    .where(F.col("seeds") >= MIN_SEEDS).drop("seeds"))
+        instances = (edges.where("not seed").join(patterns, "pattern")
+                     .groupBy("instance", "place").agg(F.max("trust").alias("trust"))
+                     .groupBy("instance").agg(F.avg("trust").alias("trust"))
+                     .withColumn("trust", F.when(F.col("trust") >= TRUSTED, 1.0).otherwise(F.col("trust"))))
+        if trusted is not None:
+            instances = instances.unionByName(trusted).groupBy("instance").agg(F.max("trust").alias("trust"))
         instances = stored(instances, f"scores_{step}")
-        scores = edges.join(instances, "instance", "left").withColumn(
-            "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))).drop("trust")
-    return instances.where(F.col("trust") >= TRUSTED).select("instance")
+        trusted = instances.where(F.col("trust") == 1)
+        scores = links.join(instances, "instance", "left").select(
+            "pattern", "instance", F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score"))
+    return trusted.select("instance")
 
 
 def _report(spans: Column) -> Column:
@@ -139,7 +149,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     seed = F.col("kind") < KINDS.index("identifier")
     sides = F.array(F.when(F.col("left") != "", F.concat(F.lit("<"), "left")),
                     F.when(F.col("right") != "", F.concat(F.lit(">"), "right")))
-    edges = (found.where("kind is not null").select(F.explode(sides).alias("pattern"), "instance", seed.alias("seed"))
+    edges = (found.where("kind is not null").select(F.explode(sides).alias("pattern"), "instance", seed.alias("seed"),
+                                                       F.xxhash64("left", "right").alias("place"))
              .where("pattern is not null"))
     trusted = score_instances(edges).withColumn("trusted", F.lit(True))
     spans = (found.where(F.col("kind").isNull() | seed).select("row", "doc_id", "kind", "start", "end")
