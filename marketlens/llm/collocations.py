@@ -29,7 +29,7 @@ CONTAINED_PERCENT = 100
 #: Ranked words and phrases of each length, the side of a tile, and the pairs for each of its cells that make it dense.
 RANKED, SIDE, FILLED = 8192, 1024, 0.25
 #: Pairs counted together, and hashes that a worker keeps of a language's words.
-GROUP_PAIRS, KEPT_WORDS = 4 << 20, 500_000
+GROUP_PAIRS, KEPT_WORDS = 3 << 19, 300_000
 #: Bits that tell frequent words and phrases from most others.
 SIEVE_BITS = 1 << 25
 _PIECE_BITS = 1 << 15
@@ -66,9 +66,9 @@ class Ranks(NamedTuple):
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Ranks from 0; -1 for a hash that has none."""
         if not len(self.known):
-            return np.full(len(hashes), -1)
+            return np.full(len(hashes), -1, np.int32)
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.rank[at], -1)
+        return np.where(self.known[at] == hashes, self.rank[at], np.int32(-1))
 
 
 def sieve(frequent: DataFrame) -> Sieve:
@@ -87,7 +87,7 @@ def ranks(frequent: DataFrame) -> Ranks:
     top = frequent.select("hash", "n").orderBy(F.desc("n"), "hash").limit(RANKED).toArrow()
     hashes = top["hash"].to_numpy()
     order = np.argsort(hashes)
-    return Ranks(hashes[order], order, hashes)
+    return Ranks(hashes[order], order.astype(np.int32), hashes)
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, lefts: Ranks, rights: Ranks) -> list[np.ndarray]:

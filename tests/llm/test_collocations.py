@@ -74,7 +74,7 @@ def test_pairs_of_dense_and_sparse_tiles():
     rng = np.random.default_rng(1)
     hashes = rng.integers(-(1 << 62), 1 << 62, 3000)
     order = np.argsort(hashes)
-    known = col.Ranks(hashes[order], order, hashes)
+    known = col.Ranks(hashes[order], order.astype(np.int32), hashes)
     left, right = (hashes[np.minimum(rng.geometric(0.01, 400_000), 2999)] for _ in range(2))
     left[:1000] = 5  # a hash without a rank
     wanted = Counter(zip(left.tolist(), right.tolist()))
