@@ -28,8 +28,8 @@ MIN_COUNT, TOP = 100, 2000
 CONTAINED_PERCENT = 100
 #: Ranked words and phrases of each length, the side of a tile, and the pairs for each of its cells that make it dense.
 RANKED, SIDE, FILLED = 8192, 1024, 0.25
-#: Pairs counted together, and hashes that a worker keeps of a language's words.
-GROUP_PAIRS, KEPT_WORDS = 3 << 19, 300_000
+#: Words whose pairs are counted together, and hashes of words that a worker keeps.
+GROUP_WORDS, KEPT_WORDS = 1 << 20, 200_000
 #: Bits that tell frequent words and phrases from most others.
 SIEVE_BITS = 1 << 25
 _PIECE_BITS = 1 << 15
@@ -118,10 +118,12 @@ def _coded(docs: DataFrame, frequent_words: Sieve) -> DataFrame:
         for batch in batches:
             parts = []
             for grp, text in zip(batch.column("grp").to_pylist(), batch.column("text")):
-                known = hashes.get(grp)
-                if known is None or len(known) > KEPT_WORDS:
-                    known = hashes[grp] = word_hash(grp)
-                    known[_BREAK] = 0
+                if sum(map(len, hashes.values())) > KEPT_WORDS:
+                    hashes.clear()
+                if grp not in hashes:
+                    hashes[grp] = word_hash(grp)
+                    hashes[grp][_BREAK] = 0
+                known = hashes[grp]
                 tokens = _tokens(text.as_py())
                 found = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
                 found[~frequent_words.passes(found)] = 0
@@ -154,22 +156,22 @@ def _pairs(codes: DataFrame, sieves: list[Sieve], lefts: Ranks, rights: Ranks) -
             phrases[whole[passed]] = longer[passed]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting = np.zeros(0, np.int64)
+        overlap = len(sieves) + 1
 
-        def counted() -> pa.RecordBatch:
-            columns = count_pairs(*(np.concatenate(side) for side in zip(*waiting)), lefts, rights)
+        def counted(words: np.ndarray) -> pa.RecordBatch:
+            columns = count_pairs(*grown(words), lefts, rights)
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["left", "right", "n"])
 
         for batch in batches:
             column = batch.column("codes")
             ends = column.offsets.to_numpy()[1:] - column.offsets[0].as_py()
-            waiting.append(grown(np.insert(column.flatten().to_numpy(), ends, 0)))
-            size += len(waiting[-1][0])
-            if size >= GROUP_PAIRS:
-                yield counted()
-                waiting, size = [], 0
-        if size:
-            yield counted()
+            waiting = np.concatenate([waiting, np.insert(column.flatten().to_numpy(), ends, 0)])
+            # Phrases that start in a group may end in the next one.
+            while len(waiting) >= GROUP_WORDS + overlap:
+                yield counted(waiting[:GROUP_WORDS + overlap])
+                waiting = waiting[GROUP_WORDS:]
+        yield counted(waiting)
 
     found = codes.mapInArrow(count, "left long, right long, n long")
     return found.groupBy("left", "right").agg(F.sum("n").alias("n"))

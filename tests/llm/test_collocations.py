@@ -61,6 +61,7 @@ def texts(seed):
 @pytest.mark.parametrize("filled", [0.25, 0.000001])
 def test_equal_to_counting_everything(spark, monkeypatch, filled):
     monkeypatch.setattr(col, "FILLED", filled)
+    monkeypatch.setattr(col, "GROUP_WORDS", 1000)
     rows = texts(5)
     found = col.collocations(spark.createDataFrame(rows, SCHEMA), min_count=12, top=60)
     assert sorted(map(tuple, found.collect())) == sorted(brute(rows, 12, 60))
