@@ -90,8 +90,14 @@ def ranks(frequent: DataFrame) -> Ranks:
     return Ranks(hashes[order], order.astype(np.int32), hashes)
 
 
+def with_codes(frequent: DataFrame, top: Ranks) -> DataFrame:
+    """Add code: the rank of a common word or phrase, else its hash. Short numbers make small shuffles of pairs."""
+    ranked = frequent.sparkSession.createDataFrame(pa.table({"hash": top.hashes, "code": np.arange(len(top.hashes))}))
+    return frequent.join(ranked, "hash", "left").withColumn("code", F.coalesce("code", "hash"))
+
+
 def count_pairs(left: np.ndarray, right: np.ndarray, lefts: Ranks, rights: Ranks) -> list[np.ndarray]:
-    """The distinct pairs of hashes and how often each occurs: left, right, n."""
+    """The distinct pairs and how often each occurs: left, right, n. A side is its rank if it has one, else its hash."""
     row, column = lefts.of(left), rights.of(right)
     tiles = -(-RANKED // SIDE)
     tile = np.where((row >= 0) & (column >= 0), row // SIDE * tiles + column // SIDE, -1).astype(np.int16)
@@ -104,8 +110,8 @@ def count_pairs(left: np.ndarray, right: np.ndarray, lefts: Ranks, rights: Ranks
     for t in np.flatnonzero(dense):
         counts = np.bincount(cells[of_tile == t], minlength=SIDE * SIDE)
         used = np.flatnonzero(counts)
-        out.append((lefts.hashes[t // tiles * SIDE + used // SIDE], rights.hashes[t % tiles * SIDE + used % SIDE], counts[used]))
-    left, right = left[rest], right[rest]
+        out.append((t // tiles * SIDE + used // SIDE, t % tiles * SIDE + used % SIDE, counts[used]))
+    left, right = (np.where(rank >= 0, rank, side)[rest] for side, rank in ((left, row), (right, column)))
     _, first, counts = np.unique(pair_hash(left, right), return_index=True, return_counts=True)
     out.append((left[first], right[first], counts))
     return [np.concatenate(column) for column in zip(*out)]
@@ -136,7 +142,7 @@ def _coded(docs: DataFrame, frequent_words: Sieve) -> DataFrame:
 
 
 def _pairs(codes: DataFrame, sieves: list[Sieve], lefts: Ranks, rights: Ranks) -> DataFrame:
-    """All phrases one word longer than the last sieve's, as left (shorter phrase), right (last word) and n.
+    """All phrases one word longer than the last sieve's, as the codes left (shorter phrase) and right (last word), and n.
 
     `sieves` holds one for each length from 2 on that is already counted.
     """
@@ -189,12 +195,14 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[Data
     codes = stored(_coded(texts, sieve(common)), "codes")
     rights = ranks(common)
     levels, sieves, lefts = [stored(common, "phrases")], [], rights
-    last_word = levels[0].select(F.col("hash").alias("right"), F.col("phrase").alias("word"))
+    last_word = with_codes(levels[0], rights).select(
+        F.col("code").alias("right"), F.col("hash").alias("word_hash"), F.col("phrase").alias("word"))
     for size in range(2, MAX_WORDS + 1):
-        shorter = levels[-1].select(F.col("hash").alias("left"), "grp", F.col("phrase").alias("start"))
+        shorter = with_codes(levels[-1], lefts).select(
+            F.col("code").alias("left"), F.col("hash").alias("start_hash"), "grp", F.col("phrase").alias("start"))
         pairs = _pairs(codes, sieves, lefts, rights).where(F.col("n") >= min_count)
         level = stored(pairs.join(shorter, "left").join(last_word, "right").select(
-            F.xxhash64("left", "right").alias("hash"), "grp", F.concat_ws(" ", "start", "word").alias("phrase"),
+            F.xxhash64("start_hash", "word_hash").alias("hash"), "grp", F.concat_ws(" ", "start", "word").alias("phrase"),
             F.lit(size).alias("size"), "n"), "phrases")
         levels.append(level)
         lefts = ranks(level)

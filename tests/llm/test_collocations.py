@@ -77,10 +77,11 @@ def test_pairs_of_dense_and_sparse_tiles():
     order = np.argsort(hashes)
     known = col.Ranks(hashes[order], order.astype(np.int32), hashes)
     left, right = (hashes[np.minimum(rng.geometric(0.01, 400_000), 2999)] for _ in range(2))
-    left[:1000] = 5  # a hash without a rank
+    left[:1000] = -5  # a hash without a rank
     wanted = Counter(zip(left.tolist(), right.tolist()))
     a, b, n = col.count_pairs(left, right, known, known)
-    assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == wanted
+    names = dict(enumerate(hashes.tolist())) | {-5: -5}
+    assert {(names[x], names[y]): z for x, y, z in zip(a.tolist(), b.tolist(), n.tolist())} == wanted
 
 
 def test_hashes_are_those_of_spark(spark):
