@@ -14,7 +14,7 @@ from marketlens.sources.tables import TABLE_NAMES
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "order_reviews"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

@@ -13,6 +13,5 @@ from oracle import assert_same, duck, rows_of
 def test_review_score_by_delay(spark, data_dir, size):
     folder = f"{data_dir}/{size}"
     con = duck(folder)
-    con.execute(f"CREATE VIEW order_reviews AS SELECT * FROM read_parquet('{folder}/order_reviews.parquet')")
     found = reports.review_score_by_delay(spark, folder)
     assert_same(rows_of(found), con.execute(REVIEW_SCORE_BY_DELAY_SQL).fetchall(), found.columns)
