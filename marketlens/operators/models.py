@@ -26,19 +26,24 @@ from marketlens.operators.facts import (
     PURCHASE,
     distinct_items,
     distinct_orders,
+    distinct_payments,
     product_categories,
     with_order_times,
 )
 from marketlens.operators.revenue import delivered_items, order_item_totals
+from marketlens.operators.reviews import LOW_SCORE, order_scores
 from marketlens.session import work_dir
 from marketlens.sources.tables import Tables
 
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 
 
-def order_features(t: Tables) -> DataFrame:
+def order_features(t: Tables, complete: bool = True) -> DataFrame:
     """Per order, what is known at purchase: promise window, basket, lane and main category.
 
+    Orders without items or a known customer are left out, or kept with
+    nulls unless `complete`.
+
     The main item is the most expensive one (ties by product id), picked
     with an aggregate so no order is gathered row by row.
     """
@@ -58,8 +63,9 @@ def order_features(t: Tables) -> DataFrame:
                                  F.col("main.seller_id").alias("main_seller")).drop("main")
     cats = product_categories(t).withColumnRenamed("product_id", "main_product")
     sellers = t.merchants.select(F.col("seller_id").alias("main_seller"), "seller_state")
-    return (orders.join(per_order, "order_id")
-            .join(t.shoppers.select("customer_id", "customer_state"), "customer_id")
+    how = "inner" if complete else "left"
+    return (orders.join(per_order, "order_id", how)
+            .join(t.shoppers.select("customer_id", "customer_state"), "customer_id", how)
             .join(sellers, "main_seller", "left")
             .join(cats, "main_product", "left")
             .withColumn("promise_days",
@@ -244,3 +250,67 @@ def customer_segments_kmeans(t: Tables, k: int = 4, seed: int = 11) -> DataFrame
                     F.col("monetary").cast("decimal(38,2)").alias("monetary"),
                     F.col("segment").cast("int").alias("segment")))
 
+
+
+# --- low_review_predictor --------------------------------------------------
+
+SATISFACTION_NUMERIC = ("is_late", "delivery_days", "days_after_promise", "promise_days", "n_items", "n_sellers",
+                        "basket_price", "basket_freight", "installments", "same_state")
+
+
+def _satisfaction_rows(t: Tables, reviews: DataFrame) -> DataFrame:
+    """Eligible orders with what is known on delivery; label is 1 for a low score, 0 for another, null without a score."""
+    paid = distinct_payments(t, "payment_installments").groupBy("order_id").agg(F.max("payment_installments").alias("installments"))
+    return (order_features(t, complete=False)
+            .where(is_delivered() & present(PURCHASE) & present(DELIVERED_AT) & present(ESTIMATE))
+            .withColumn("days_after_promise", F.datediff(F.to_date("delivery_time"), F.to_date("estimate_time")))
+            .join(paid, "order_id", "left").join(order_scores(reviews), "order_id", "left")
+            .select("order_id", F.coalesce("customer_state", F.lit("unknown")).alias("customer_state"), "product_category",
+                    (F.col("review_score") <= LOW_SCORE).cast("double").alias("label"),
+                    *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SATISFACTION_NUMERIC]))
+
+
+def _meet_shares(scored: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Move probabilities so that their mean equals the known share of low scores, late and other orders apart.
+
+    Orders without a review can differ from those with one, which would
+    shift the model's mean. Around the share, a group's probabilities keep
+    their order, and as much of their spread as fits between 0 and 1.
+    """
+    shares = labelled.groupBy("is_late").agg(F.avg("label").alias("share"))
+    groups = scored.groupBy("is_late").agg(F.avg("p").alias("mean"), F.min("p").alias("low"), F.max("p").alias("high"))
+    # share + keep * (p - mean) stays between 0 and 1 for the lowest and the highest p.
+    keep = F.least(F.lit(1.0), F.try_divide(F.col("share"), F.col("mean") - F.col("low")),
+                   F.try_divide(1 - F.col("share"), F.col("high") - F.col("mean")))
+    moved = groups.join(shares, "is_late").select("is_late", "share", "mean", keep.alias("keep"))
+    p = F.coalesce(F.col("share") + F.col("keep") * (F.col("p") - F.col("mean")), F.col("p"))
+    return scored.join(moved, "is_late", "left").withColumn("p", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+
+
+def low_review_predictor(t: Tables, reviews: DataFrame, out_root: str) -> DataFrame:
+    """The probability that each eligible order without a score left an unhappy customer.
+
+    Logistic regression over what is known on delivery. A fifth of the scored
+    orders, by hash, judges a model of the others; its area under the ROC
+    curve and mean log loss are written to out_root/quality. The model of all
+    scored orders is saved to out_root/model and gives the probabilities.
+    Without any scored order they are all 0.5 and nothing is written.
+    """
+    rows = _materialized(_satisfaction_rows(t, reviews))
+    labelled, open_rows = rows.where("label is not null"), rows.where("label is null")
+    late = F.col("is_late").cast("int").alias("is_late")
+    if labelled.isEmpty():
+        return open_rows.select("order_id", late, F.lit(0.5).alias("low_score_probability"))
+    pipeline = Pipeline(stages=[*_feature_stages(SATISFACTION_NUMERIC, ("customer_state", "product_category")),
+                                LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.0005)])
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    if not labelled.where(~held_out).isEmpty():
+        judged = pipeline.fit(labelled.where(~held_out)).transform(labelled.where(held_out))
+        right = F.abs(vector_to_array("probability")[1] + F.col("label") - 1)
+        loss = judged.agg(F.count("*").alias("held_out_orders"), F.avg(-F.log(F.greatest(right, F.lit(1e-15)))).alias("log_loss"))
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(judged)
+        loss.withColumn("auc", F.lit(auc)).write.mode("overwrite").parquet(f"{out_root}/quality")
+    model = pipeline.fit(labelled)
+    model.write().overwrite().save(f"{out_root}/model")
+    scored = _materialized(model.transform(open_rows).select("order_id", "is_late", vector_to_array("probability")[1].alias("p")))
+    return _meet_shares(scored, labelled).select("order_id", late, F.col("p").alias("low_score_probability"))

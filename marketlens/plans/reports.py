@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
     approx,
+    backlog,
     customers,
     dashboard,
     delivery,
@@ -20,6 +21,7 @@ from marketlens.operators import (
     quality,
     revenue,
     reviews,
+    seller_changes,
     trends,
 )
 from marketlens.plans import jobs
@@ -340,3 +342,23 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_segments_kmeans(load_tables(spark, folder))
+
+
+def low_review_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    return models.low_review_predictor(load_tables(spark, folder), load_reviews(spark, folder), output_dir(spark, "low_reviews"))
+
+
+def review_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_complaint_terms(load_reviews(spark, folder))
+
+
+def delivery_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.delivery_time_curve(load_tables(spark, folder))
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.daily_order_backlog(load_tables(spark, folder))
+
+
+def seller_late_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_changes.seller_late_rate_changes(load_tables(spark, folder))

@@ -21,8 +21,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.functions.columns import is_eligible
 from marketlens.operators import revenue
-from marketlens.operators.facts import with_order_times
-from marketlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, Tables, table_path
+from marketlens.operators.facts import DELIVERED_AT, ESTIMATE, PURCHASE, distinct_orders, with_order_times
+from marketlens.operators.reviews import LOW_SCORE
+from marketlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, REVIEWS_SCHEMA, Tables, table_path
 
 FILES_PER_BATCH = 1000
 
@@ -106,6 +107,32 @@ def read_late_deliveries(spark: SparkSession, out_path: str) -> DataFrame:
                                                "delivery_days", "days_late")
 
 
+# --- stream_low_review_alerts ----------------------------------------------
+
+def low_review_alerts_stream(reviews: DataFrame, t: Tables) -> DataFrame:
+    """Each low-scored review of a known order, once, with how the order was delivered.
+
+    `reviews` is a stream, the orders a full table that every micro-batch
+    reads anew. Alerts already given are remembered however long ago they were.
+    """
+    low = (reviews.where(F.col("review_score").between(1, LOW_SCORE)).dropDuplicates(["review_id", "order_id"])
+           .select("review_id", "order_id", "review_score", "review_comment_message"))
+    orders = with_order_times(distinct_orders(t, "order_status", PURCHASE, DELIVERED_AT, ESTIMATE))
+    outcome = F.when(is_eligible(), F.when(F.col("is_late") == 1, "Late").otherwise("On Time"))
+    return low.join(orders.select("order_id", F.lower("order_status").alias("order_status"), outcome.alias("delivery_status")), "order_id")
+
+
+def run_low_review_alerts(t: Tables, source_dir: str, checkpoint: str, out_path: str,
+                          files_per_batch: int = FILES_PER_BATCH) -> None:
+    alerts = low_review_alerts_stream(read_stream(t.spark, source_dir, REVIEWS_SCHEMA, files_per_batch), t)
+    run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint)
+
+
+def read_low_review_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).select("review_id", "order_id", "review_score", "review_comment_message",
+                                               "order_status", "delivery_status")
+
+
 # --- stream_monthly_revenue ------------------------------------------------
 
 def run_item_landing(spark: SparkSession, source_dir: str, checkpoint: str, out_path: str,
