@@ -17,18 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Phrases whose words must stand together exactly, and their labels.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
-#: Short notices that may hold errors: label, wording.
+#: Short notices that may hold errors: label, wording, and the words in it that tell the license, which may not.
 NOTICES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "licensed under the gnu general public license"),
-    ("gpl", "gnu lesser general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "subject to the terms of the mozilla public license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "licensed under a creative commons attribution"),
-    ("proprietary", "all rights reserved"),
+    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "free of charge"),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("gpl", "licensed under the gnu general public license", "gnu general public"),
+    ("lgpl", "gnu lesser general public license", "lesser"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "binary"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute this software"),
+    ("mpl", "subject to the terms of the mozilla public license", "mozilla"),
+    ("mpl", "released under the mpl license", "mpl"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc 4"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa 4"),
+    ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd 4"),
+    ("cc-by", "licensed under cc by 4 0", "cc by 4"),
+    ("cc-by", "licensed under a creative commons attribution 4 0", "attribution 4"),
+    ("proprietary", "all rights reserved", "rights"),
 ]
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 12
@@ -38,17 +43,19 @@ _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 
 class Notice:
-    """A notice with its exact parts and its pattern with bounded errors."""
+    """A notice with its exact parts and its pattern with bounded errors, none of them in its telling words."""
 
-    def __init__(self, label: str, wording: str):
-        self.label, self.text = label, wording.encode()
+    def __init__(self, label: str, wording: str, telling: str):
+        self.label, self.text, self.telling = label, wording.encode(), f" {telling} ".encode()
         self.errors = max(1, len(wording) // CHARS_PER_ERROR)
         cuts = [len(wording) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(b"(?b)(?:%b){e<=%d}" % (regex.escape(self.text, literal_spaces=True), self.errors))
+        self.pattern = regex.compile(b"(?e)(?:%b){e<=%d}" % (regex.escape(self.text, literal_spaces=True), self.errors))
 
     def places(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """Start, end and number of errors of each place, left to right, none overlapping."""
+        if self.telling not in text:
+            return
         windows = []
         for offset, seed in self.seeds:
             at = text.find(seed)
@@ -64,7 +71,8 @@ class Notice:
                 i += 1
             start = max(start, done)
             while found := self.pattern.search(text, start, end):
-                yield found.start(), found.end(), sum(found.fuzzy_counts)
+                if self.telling in text[max(0, found.start() - 1):found.end() + 1]:
+                    yield found.start(), found.end(), sum(found.fuzzy_counts)
                 start = done = max(found.end(), start + 1)
 
 

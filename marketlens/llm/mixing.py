@@ -202,12 +202,19 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document of the documents table in `folder` the mix takes.
 
     Returns doc_id, size (words), source_size, target (words wanted of its
-    source) and taken (words of all its copies; 0 if the mix leaves it out).
+    source), taken (words of all its copies; 0 if the mix leaves it out) and
+    shards, the output shards that the copies go to. Rows that repeat are
+    documents of their own.
     """
-    mix = plan_mix(spark.read.parquet(f"{folder}/documents.parquet"))
-    taken = take_documents(mix.sizes, mix.sources)
-    placed = (place_copies(taken, mix.blocks).groupBy("doc_id", "size", "source_size", "target")
-              .agg(F.sum("size").alias("taken")))
-    left_out = taken.where("copies = 0").select("doc_id", "size", "source_size", "target",
-                                                F.lit(0).cast("long").alias("taken"))
+    return words_taken(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def words_taken(docs: DataFrame) -> DataFrame:
+    """What `mixed_words` returns, for any documents with doc_id, text and source."""
+    mix = plan_mix(docs)
+    taken = take_documents(mix.sizes.withColumn("row", F.monotonically_increasing_id()), mix.sources)
+    placed = (place_copies(taken, mix.blocks).groupBy("row", "doc_id", "size", "source_size", "target")
+              .agg(F.sum("size").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")).drop("row"))
+    left_out = taken.where("copies = 0").select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"),
+                                                F.array().cast("array<long>").alias("shards"))
     return placed.unionByName(left_out)

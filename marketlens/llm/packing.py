@@ -3,120 +3,64 @@
 Each document's tokens are cut into pieces whose lengths are powers of two:
 as many pieces of the full length as fit, then one piece for each binary
 digit of what is left. A piece is a sequence of its own, so no sequence
-crosses documents and none is padded. Training draws each batch from pieces
-of one length.
+crosses documents and none is padded. Pieces of one length are stored
+together, so that training can draw each batch from one length.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-#: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 1 << 20
-#: A worker forgets the words it has encoded beyond this many.
-CACHED_WORDS = 400_000
-_UNEVEN_SPACE = re.compile(r" \s|\s ")
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+#: A task hands on its pieces after so many tokens.
+GROUP_TOKENS = 1 << 20
+#: How byte-level BPE tokenizers cut a text before merging bytes.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes that stand for themselves in a tokenizer file; the others are written as the characters from 256 on, in order.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
-
-    The tokenizer never joins text across a single space between two visible
-    characters (the space opens the next token), so a text may be cut there
-    and every word with its leading space encoded on its own.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.first: dict[str, np.ndarray] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.start = np.zeros(1 << 16, np.int64)
-        self.size = np.zeros(1 << 16, np.int64)
-        self.filled = 0
-
-    def _one(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        n, at = len(self.known), self.filled
-        while at + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + len(words) > len(self.start):
-            self.start, self.size = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size))
-        self.ids[at:at + len(ids)] = ids
-        self.size[n:n + len(words)] = sizes
-        self.start[n:n + len(words)] = at + np.cumsum(sizes) - sizes
-        self.filled += len(ids)
-        self.known.update(zip(words, range(n, n + len(words))))
-
-    def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if w and not (" " in w or w[0].isspace() or w[-1].isspace())]
-        if plain:
-            ids = self._one(" " + " ".join(plain))
-            opens = np.flatnonzero(self.opens_word[ids])
-            if len(opens) == len(plain):
-                self._keep(plain, ids, np.diff(np.append(opens, len(ids))))
-        for word in words - self.known.keys():
-            ids = self._one(" " + word)
-            self._keep([word], ids, np.array([len(ids)]))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts end to end, and where each text starts and ends."""
-        if len(self.known) > CACHED_WORDS:
-            self._forget()
-        heads, words = [], []
-        for text in texts:
-            if _UNEVEN_SPACE.search(text):
-                head, *rest = _CUT.split(text)
-                rest = [w[1:] for w in rest]
-            else:
-                head, *rest = text.split(" ")
-            if head not in self.first:
-                self.first[head] = self._one(head)
-            heads.append(self.first[head])
-            words.append(rest)
-        everything = list(chain.from_iterable(words))
-        new = set(everything) - self.known.keys()
-        if new:
-            self._learn(new)
-        index = np.fromiter(map(self.known.__getitem__, everything), np.int64, len(everything))
-        sizes = self.size[index]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.start[index] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        last = np.cumsum([len(w) for w in words])
-        ends = np.concatenate([[0], ends])[np.concatenate([[0], last])]
-        parts, at = [], [0]
-        for head, a, b in zip(heads, ends[:-1], ends[1:]):
-            parts += [head, ids[a:b]]
-            at.append(at[-1] + len(head) + b - a)
-        return np.concatenate(parts), np.array(at)
+def _byte_of() -> dict[str, int]:
+    hidden = [b for b in range(256) if b not in _VISIBLE]
+    return {chr(b): b for b in _VISIBLE} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 @cache
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def load_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The function from a text to its token ids that a tokenizer file describes.
+
+    Plain byte-level BPE, whose merges stand in the order of their tokens'
+    ids, is encoded by tiktoken, which is several times as fast and gives the
+    same ids; any other tokenizer by its own library.
+    """
+    with open(path, encoding="utf-8") as file:
+        made = json.load(file)
+    model, cut = made["model"], made["pre_tokenizer"] or {}
+    vocabulary = model.get("vocab", {})
+    if (model["type"] == "BPE" and not made["normalizer"] and not model.get("ignore_merges")
+            and (cut.get("type"), cut.get("use_regex"), cut.get("add_prefix_space")) == ("ByteLevel", True, False)):
+        merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+        if merged == sorted(merged):
+            byte_of = _byte_of()
+            encoding = tiktoken.Encoding(
+                os.path.basename(path), pat_str=_SPLIT, mergeable_ranks={bytes(byte_of[c] for c in t): i for t, i in vocabulary.items()},
+                special_tokens={t["content"]: t["id"] for t in made["added_tokens"]})
+            return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def binary_lengths(total: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -125,15 +69,6 @@ def binary_lengths(total: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (total // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
-    start = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= GROUP_CHARS or i + 1 == len(texts):
-            yield start, i + 1
-            start, chars = i + 1, 0
-
-
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_tokens: bool = True) -> DataFrame:
     """Cut each document into single-document sequences of power-of-two lengths up to 2048 tokens.
 
@@ -147,38 +82,39 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_tokens: b
     it), length, ids_crc32 (checksum of its ids as little-endian 32-bit
     numbers), doc_tokens, tokens (array of int, unless with_tokens is false),
     sequence_id (unique; the same on a rerun over the same files) and offset,
-    its place in the sequence, always 0. Sequences of equal length belong in
-    one batch.
+    its place in the sequence, always 0. Sequences of equal length stand
+    together, for batches of one length.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
+        encode = load_encoder(path)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids_of = batch.column("doc_id").cast(pa.int64()).to_pylist()
-            for a, b in _groups(texts):
-                ids, at = encoder.encode(texts[a:b])
-                rows, pieces = [], []
-                for doc_id, x, y in zip(ids_of[a:b], at[:-1], at[1:]):
-                    tokens = np.append(ids[x:y], np.uint32(END_OF_DOCUMENT))
-                    start = 0
-                    for length in binary_lengths(len(tokens)):
-                        piece = tokens[start:start + length]
-                        rows.append((doc_id, start, length, zlib.crc32(piece.tobytes()), len(tokens)))
-                        if with_tokens:
-                            pieces.append(piece)
-                        start += length
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                if with_tokens:
-                    ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(pieces).view(np.int32)))
-                yield pa.RecordBatch.from_arrays(columns, names)
+            rows, pieces, waiting = [], [], 0
+            for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").cast(pa.int64()).to_pylist(), batch.column("text")), 1):
+                tokens = np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT))
+                start = 0
+                for length in binary_lengths(len(tokens)):
+                    piece = tokens[start:start + length]
+                    rows.append((doc_id, start, length, zlib.crc32(piece.tobytes()), len(tokens)))
+                    if with_tokens:
+                        pieces.append(piece)
+                    start += length
+                waiting += len(tokens)
+                if waiting >= GROUP_TOKENS or i == batch.num_rows:
+                    columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                    if with_tokens:
+                        ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
+                        columns.append(pa.ListArray.from_arrays(ends, np.concatenate(pieces).view(np.int32)))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    rows, pieces, waiting = [], [], 0
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["tokens"] * with_tokens
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", tokens array<int>" * with_tokens
-    return (docs.select("doc_id", "text").mapInArrow(cut, schema)
-            .withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
+    pieces = (docs.select("doc_id", "text").mapInArrow(cut, schema)
+              .withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
+    # A length with many pieces is spread over several tasks, rare lengths share one.
+    return pieces.hint("rebalance", F.col("length")).sortWithinPartitions("length", "sequence_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
