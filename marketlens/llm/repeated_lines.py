@@ -17,15 +17,17 @@ from marketlens.llm.tables import stored
 
 #: Edits (inserted, deleted or changed characters) between copies of a line.
 MAX_EDITS = 2
-#: Shorter lines (headings, brackets, list marks) are structure and stay.
+#: Shorter lines may only repeat exactly: a few edits make another line of them.
 MIN_CHARS = 20
+#: A shorter line is taken as boilerplate, not as a short sentence or heading, from this many places on.
+SHORT_PLACES = 10
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, shortest: int = MIN_CHARS) -> DataFrame:
     """The lines of every text, trimmed, with their place: (doc, text_hash, line_no)."""
     return (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                         F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("line", F.btrim("line")).where(F.length("line") >= MIN_CHARS)
+            .withColumn("line", F.btrim("line")).where(F.length("line") >= shortest)
             .withColumn("line_id", F.xxhash64("line")))
 
 
@@ -49,9 +51,11 @@ def _keys(line: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The places (doc, text_hash, line_no) of all lines that repeat an earlier line, with near (not an exact copy)."""
-    places = _lines(docs).select("doc", "text_hash", "line_no", "line_id")
-    firsts = stored(places.groupBy("line_id").agg(F.min(F.struct("doc", "text_hash", "line_no")).alias("first"),
-                                                  F.count("*").alias("places")), "lines")
+    every = _lines(docs, 1)
+    places = every.select("doc", "text_hash", "line_no", "line_id")
+    needed = F.when(F.length("line") < MIN_CHARS, SHORT_PLACES).otherwise(2)
+    firsts = stored(every.groupBy("line_id").agg(F.min(F.struct("doc", "text_hash", "line_no")).alias("first"),
+                                                 (F.count("*") >= F.max(needed)).alias("repeats")), "lines")
     entries = _lines(docs).select("line_id", F.explode(_keys(F.col("line"))).alias("e")).select("line_id", "e.*")
     mark = F.shiftright("line_id", 32).cast("int")  # half an id tells two lines apart well enough
     shared = stored(entries.groupBy("key").agg(F.min(mark).alias("a"), F.max(mark).alias("b"), F.max("own").alias("filed"))
@@ -69,7 +73,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                        & (F.col("earlier.first") < F.col("later.first")) & (F.col("earlier.own") | F.col("later.own"))
                        & (F.levenshtein(F.col("later.line"), F.col("earlier.line"), MAX_EDITS) >= 0), "left_semi")
             .select("line_id").distinct().withColumn("near", F.lit(True)))
-    judged = (firsts.join(near, "line_id", "left").where("places > 1 or near")
+    judged = (firsts.join(near, "line_id", "left").where("repeats or near")
               .select("line_id", F.coalesce("near", F.lit(False)).alias("near"), "first"))
     return (places.join(judged, "line_id")
             .where(F.col("near") | (F.struct("doc", "text_hash", "line_no") != F.col("first")))
@@ -80,9 +84,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove from every text the lines that repeat an earlier one, and count them.
 
     Reads doc_id and text; other columns are carried along. Lines are compared
-    without blanks at their ends; those under MIN_CHARS characters stay. Of
-    equal lines the first by doc_id and line number stays; a line within
-    MAX_EDITS edits of an earlier line goes too. Adds n_lines, n_repeated and
+    without blanks at their ends; empty ones stay. Of equal lines the first
+    by doc_id and line number stays; a line within MAX_EDITS edits of an
+    earlier line goes too. Lines under MIN_CHARS characters go only as exact
+    copies, of a line that stands in SHORT_PLACES places or more. Adds n_lines, n_repeated and
     n_near (repeated, but not exactly), replacing columns of these names. Rows
     with equal doc_id and text count as one document and keep the same lines;
     null texts stay null. Documents with a null doc_id come last in the order.
