@@ -18,7 +18,7 @@ from marketlens.llm.repeated_lines import drop_repeated_lines
 from marketlens.llm.tables import stored
 
 #: Documents with a lower quality score are rejected.
-MIN_QUALITY = 0.4
+MIN_QUALITY = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
