@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.columns import money
-from marketlens.operators.facts import all_orders, delivered_orders
+from marketlens.functions.columns import is_delivered, is_eligible, money, money_mean2, percent2
+from marketlens.operators.facts import (
+    DELIVERED_AT,
+    ESTIMATE,
+    PURCHASE,
+    all_orders,
+    delivered_orders,
+    distinct_orders,
+    with_order_times,
+)
 from marketlens.operators.ranking import rank_before, tile_score
 from marketlens.operators.revenue import order_item_totals
-from marketlens.operators.sql_common import PRELUDE, money as sql_money
+from marketlens.operators.sql_common import PRELUDE, money as sql_money, r2
 from marketlens.session import work_dir
 from marketlens.sources.tables import Tables
 
@@ -218,3 +226,53 @@ SELECT c.customer_state, strip_accents(lower(trim(c.customer_city))) AS city,
 FROM f JOIN shoppers c USING (customer_id) LEFT JOIN rev USING (order_id)
 WHERE f.delivered GROUP BY 1, 2
 """
+
+
+# --- repurchase_after_delivery ---------------------------------------------
+
+def repurchase_after_delivery(t: Tables, window_days: int = 180) -> DataFrame:
+    """How many people buy again after a first parcel that came late, or on time, per customer state.
+
+    A person takes part if their first order of any status is eligible and
+    was delivered window_days or more before the latest purchase. Orders
+    bought after that delivery, up to window_days later, count as returning
+    if they were delivered.
+    """
+    raw = with_order_times(distinct_orders(t, "customer_id", "order_status", PURCHASE, DELIVERED_AT, ESTIMATE))
+    orders = (raw.where("purchase_time is not null")
+              .join(t.shoppers.select("customer_id", "customer_unique_id", "customer_state").distinct(), "customer_id")
+              .select("customer_unique_id", "order_id", "purchase_time", "customer_state", "delivery_time", "is_late",
+                      is_eligible().alias("eligible"), is_delivered().alias("delivered")))
+    latest = raw.agg(F.to_date(F.max("purchase_time")).alias("latest"))
+    firsts = (orders.groupBy("customer_unique_id")
+              .agg(F.min(F.struct("purchase_time", "order_id", "customer_state", "eligible", "delivery_time", "is_late")).alias("first"))
+              .select("customer_unique_id", "first.*").where("eligible and delivery_time is not null").join(latest, F.lit(True))
+              .where(F.date_add(F.to_date("delivery_time"), window_days) <= F.col("latest"))
+              .select("customer_unique_id", F.col("order_id").alias("first_id"), "customer_state", "delivery_time",
+                      F.when(F.col("is_late") == 1, "Late").otherwise("On Time").alias("delivery_status")))
+    later = (orders.where("delivered").select("customer_unique_id", "order_id", "purchase_time").join(firsts, "customer_unique_id")
+             .where((F.col("order_id") != F.col("first_id")) & (F.col("purchase_time") > F.col("delivery_time"))
+                    & (F.to_date("purchase_time") <= F.date_add(F.to_date("delivery_time"), window_days))))
+    spent = (later.join(order_item_totals(t).select("order_id", "revenue"), "order_id", "left")
+             .groupBy("customer_unique_id").agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")))
+    revenue = money(F.coalesce(F.sum("revenue"), F.lit(0)))
+    return (firsts.join(spent, "customer_unique_id", "left").groupBy("customer_state", "delivery_status")
+            .agg(F.count("*").alias("people"), F.count("revenue").alias("returning_people"),
+                 percent2(F.count("revenue"), F.count("*")).alias("returning_percent"), revenue.alias("later_revenue"),
+                 money_mean2(revenue, F.count("*")).alias("later_revenue_per_person"))
+            .orderBy("customer_state", "delivery_status"))
+
+
+REPURCHASE_AFTER_DELIVERY_SQL = PRELUDE + f"""
+, b AS (SELECT f.*, customer_unique_id AS u, customer_state FROM f JOIN (SELECT DISTINCT * FROM shoppers) USING (customer_id)
+        WHERE purchase_time IS NOT NULL),
+n AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY u ORDER BY purchase_time, order_id) = 1),
+p AS (SELECT * FROM n WHERE eligible AND delivery_time IS NOT NULL
+      AND date_diff('day', CAST(delivery_time AS DATE), (SELECT CAST(max(purchase_time) AS DATE) FROM f)) >= 180),
+l AS (SELECT p.u, p.order_id, sum((SELECT sum(price + freight_value) FROM i WHERE i.order_id = b.order_id)) AS rev
+      FROM p JOIN b ON b.u = p.u AND b.order_id <> p.order_id AND b.delivered AND b.purchase_time > p.delivery_time
+        AND date_diff('day', CAST(p.delivery_time AS DATE), CAST(b.purchase_time AS DATE)) <= 180 GROUP BY ALL)
+SELECT customer_state, CASE is_late WHEN 1 THEN 'Late' ELSE 'On Time' END AS s, count(*), count(l.u), {r2('100 * count(l.u)', 'count(*)')},
+       coalesce(sum(rev), 0), {r2('CAST(100 * coalesce(sum(rev), 0) AS HUGEINT)', '100 * count(*)')}
+FROM p LEFT JOIN l ON l.u = p.u GROUP BY ALL
+"""

@@ -145,20 +145,19 @@ def category_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
     sets = (items.groupBy("order_id")
             .agg(F.array_sort(F.collect_set("product_category")).alias("cats"))
             .groupBy("cats").agg(F.count(F.lit(1)).alias("n")))
-    total = F.sum("n").over(Window.partitionBy())
-    sets = sets.withColumn("all_orders", total)
+    total = sets.agg(F.sum("n").alias("all_orders"))
     support = (sets.select(F.explode("cats").alias("category"), "n")
                .groupBy("category").agg(F.sum("n").alias("support")))
     pairs = sets.select(
-        "n", "all_orders",
+        "n",
         F.explode(F.flatten(F.transform(
             F.sequence(F.lit(1), F.size("cats")),
             lambda i: F.transform(F.slice("cats", i + 1, F.size("cats")),
                                   lambda b: F.struct(F.element_at("cats", i).alias("a"), b.alias("b"))))))
         .alias("pair"))
     counted = (pairs.groupBy(F.col("pair.a").alias("category_a"), F.col("pair.b").alias("category_b"))
-               .agg(F.sum("n").alias("orders"), F.first("all_orders").alias("all_orders"))
-               .filter(F.col("orders") >= min_orders))
+               .agg(F.sum("n").alias("orders"))
+               .filter(F.col("orders") >= min_orders).join(total, F.lit(True)))
     sa = support.select(F.col("category").alias("category_a"), F.col("support").alias("support_a"))
     sb = support.select(F.col("category").alias("category_b"), F.col("support").alias("support_b"))
     return (counted.join(sa, "category_a").join(sb, "category_b")

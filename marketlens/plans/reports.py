@@ -362,3 +362,7 @@ def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_late_rate_changes(spark: SparkSession, folder: str) -> DataFrame:
     return seller_changes.seller_late_rate_changes(load_tables(spark, folder))
+
+
+def repurchase_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repurchase_after_delivery(load_tables(spark, folder))
