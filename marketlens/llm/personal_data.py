@@ -1,10 +1,12 @@
 """Personal data in texts: exact patterns, and identifiers found by their context.
 
-Four exact patterns give the seeds. The words around seeds are the patterns
-of a graph whose instances are seeds and other identifier-like tokens.
-Scores pass between patterns and instances a few times; tokens that stand in
-the context of well-scored patterns are personal data too. Everything runs in
-DataFrame functions.
+Four exact patterns and the public formats and labels of credentials give
+the seeds. The words around seeds are the patterns of a graph whose instances
+are seeds and other identifier-like tokens. A word is a good pattern if most
+of its uses, anywhere in the texts, stand beside an identifier. Scores pass
+between patterns and instances a few times; tokens that stand in the context
+of well-scored patterns are personal data too. Everything runs in DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -21,13 +23,21 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "identifier": r"(?<![A-Za-z0-9_=-])(?=[A-Za-z_=-]*+[0-9])[A-Za-z0-9_=-]{8,}+",
+    "identifier": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
 }
 #: A text without this character or pattern has no match of the kind.
 _HINTS = {"email": "@", "phone": "+"}
 KINDS = list(PATTERNS)
 #: Digits of an identifier-like token.
 MIN_DIGITS = 4
+#: Published formats of access keys (cloud, code hosting, chat, payment and map services).
+KEY_FORMATS = (r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}"
+               r"|[sr]k_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})$")
+#: Text that ends so announces a credential.
+CREDENTIAL_LABEL = (r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)"
+                    r"[\"']?\s*[:=]\s*[\"']?$")
+#: Characters between the words that can be patterns.
+BETWEEN_WORDS = r"[^\p{L}_]+"
 #: Rounds of scoring; different seeds a pattern needs; scores from which patterns and tokens are trusted.
 ROUNDS, MIN_SEEDS, TRUSTED = 3, 5, 0.8
 #: Characters looked at on each side of a match for the next word.
@@ -82,11 +92,14 @@ def _found(docs: DataFrame) -> DataFrame:
     rows = docs.select("row", "doc_id", F.explode(F.concat(F.array(F.lit(None)), every)).alias("m")).select("row", "doc_id", "m.*")
     in_text = Window.partitionBy("row", "kind").orderBy("nth")
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(in_text))
-    return (rows.where(F.col("kind").isNull() | _valid(F.col("kind"), F.col("match")))
-            .select("row", "doc_id", "kind", (F.col("end") - F.length("match")).alias("start"), "end",
+    identifier = F.col("kind") == KINDS.index("identifier")
+    credential = identifier & (F.col("match").rlike(KEY_FORMATS) | F.col("left").rlike(CREDENTIAL_LABEL))
+    return (rows.withColumn("seed", F.coalesce(~identifier | credential, F.lit(False)))
+            .where(F.col("kind").isNull() | _valid(F.col("kind"), F.col("match")) | credential)
+            .select("row", "doc_id", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "seed",
                     F.xxhash64("match").alias("instance"),
-                    F.lower(F.regexp_extract("left", r"(\S++)\s*+$", 1)).alias("left"),
-                    F.lower(F.regexp_extract("right", r"^\s*+(\S++)", 1)).alias("right")))
+                    F.lower(F.regexp_extract("left", r"([\p{L}_]++)[^\p{L}\p{N}_]*+$", 1)).alias("left"),
+                    F.lower(F.regexp_extract("right", r"^[^\p{L}\p{N}_]*+([\p{L}_]++)", 1)).alias("right")))
 
 
 def _apart_from_seeds(found: DataFrame) -> DataFrame:
@@ -102,22 +115,38 @@ def _apart_from_seeds(found: DataFrame) -> DataFrame:
                 & (F.coalesce("next", F.col("end")) >= F.col("end")))).drop("taken", "next", "same"))
 
 
-def score_instances(edges: DataFrame) -> DataFrame:
-    """The instances trusted by their context, from (pattern, instance, seed, place); a place is a pair of words around an instance.
+def word_uses(docs: DataFrame) -> DataFrame:
+    """How often each lower-cased word stands in the texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), BETWEEN_WORDS)).alias("word"))
+    return words.where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
 
-    A pattern's score is the mean score of its different instances; patterns
-    with fewer than MIN_SEEDS seeds say nothing yet. A place counts as its
-    better pattern, and an instance has the mean score of its places. Trusted
-    instances are seeds from the next round on, so that words which only stand
-    beside them become patterns too.
+
+def score_instances(edges: DataFrame, uses: DataFrame) -> DataFrame:
+    """The instances trusted by their context.
+
+    `edges` has a row per place where a word stands beside an instance:
+    word, side, instance, seed and place (a pair of words around an instance).
+    `uses` counts each word over all texts (word, uses).
+
+    A pattern is a word on one side. Its score is the sum of its instances'
+    scores over all uses of the word, so a word that mostly stands in running
+    text says little; patterns with fewer than MIN_SEEDS different seeds say
+    nothing yet. A place counts as its better pattern, and an instance has the
+    mean score of its places. Trusted instances are seeds from the next round
+    on, so that words which only stand beside them become patterns too.
     """
-    edges = stored(edges.distinct(), "context_graph")
-    links = edges.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    edges = stored(edges.groupBy("word", "side", "instance", "place")
+                   .agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("times")), "context_graph")
+    uses = stored(uses.join(edges.select("word").distinct(), "word", "left_semi"), "word_uses")
+    links = edges.groupBy("word", "side", "instance").agg(
+        F.max(F.col("seed").cast("double")).alias("score"), F.sum("times").alias("times"))
     scores, trusted = links, None
     for step in range(ROUNDS):
-        patterns = (scores.groupBy("pattern").agg(F.count_if(F.col("score") == 1).alias("seeds"), F.avg("score").alias("trust"))
-                    .where(F.col("seeds") >= MIN_SEEDS).drop("seeds"))
-        instances = (edges.where("not seed").join(patterns, "pattern")
+        patterns = (scores.groupBy("word", "side")
+                    .agg(F.count_if(F.col("score") == 1).alias("seeds"), F.sum(F.col("score") * F.col("times")).alias("beside"))
+                    .where(F.col("seeds") >= MIN_SEEDS).join(uses, "word")
+                    .select("word", "side", F.least(F.col("beside") / F.col("uses"), F.lit(1.0)).alias("trust")))
+        instances = (edges.where("not seed").join(patterns, ["word", "side"])
                      .groupBy("instance", "place").agg(F.max("trust").alias("trust"))
                      .groupBy("instance").agg(F.avg("trust").alias("trust"))
                      .withColumn("trust", F.when(F.col("trust") >= TRUSTED, 1.0).otherwise(F.col("trust"))))
@@ -126,7 +155,7 @@ def score_instances(edges: DataFrame) -> DataFrame:
         instances = stored(instances, f"scores_{step}")
         trusted = instances.where(F.col("trust") == 1)
         scores = links.join(instances, "instance", "left").select(
-            "pattern", "instance", F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score"))
+            "word", "side", "instance", "times", F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score"))
     return trusted.select("instance")
 
 
@@ -141,20 +170,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Reads doc_id and text; other columns are ignored and a null text is
     empty. Returns a row per input row: doc_id, n_email, n_ip, n_card and
-    n_phone (exact matches), n_identifier (tokens found by their context),
+    n_phone (exact matches), n_identifier (credentials, and tokens found by their context),
     base_sha256 (checksum of the exact matches' spans) and spans (all of them
     as kind:start:end, in code points from 0, end exclusive).
     """
     found = stored(_apart_from_seeds(_found(docs)), "matches")
-    seed = F.col("kind") < KINDS.index("identifier")
-    sides = F.array(F.when(F.col("left") != "", F.concat(F.lit("<"), "left")),
-                    F.when(F.col("right") != "", F.concat(F.lit(">"), "right")))
-    edges = (found.where("kind is not null").select(F.explode(sides).alias("pattern"), "instance", seed.alias("seed"),
-                                                       F.xxhash64("left", "right").alias("place"))
-             .where("pattern is not null"))
-    trusted = score_instances(edges).withColumn("trusted", F.lit(True))
-    spans = (found.where(F.col("kind").isNull() | seed).select("row", "doc_id", "kind", "start", "end")
-             .unionByName(found.where(F.col("kind") == KINDS.index("identifier")).join(trusted, "instance", "left_semi")
+    sides = F.array(F.struct(F.col("left").alias("word"), F.lit("left").alias("side")),
+                    F.struct(F.col("right").alias("word"), F.lit("right").alias("side")))
+    edges = (found.where("kind is not null")
+             .select(F.explode(sides).alias("at"), "instance", "seed", F.xxhash64("left", "right").alias("place"))
+             .select("at.*", "instance", "seed", "place").where("word <> ''"))
+    trusted = score_instances(edges, word_uses(docs))
+    spans = (found.where(F.col("kind").isNull() | F.col("seed")).select("row", "doc_id", "kind", "start", "end")
+             .unionByName(found.where("kind is not null and not seed").join(trusted, "instance", "left_semi")
                           .select("row", "doc_id", "kind", "start", "end")))
     listed = spans.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), *[F.count_if(F.col("kind") == i).alias(f"n_{k}") for i, k in enumerate(KINDS)],
