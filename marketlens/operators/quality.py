@@ -20,6 +20,7 @@ from marketlens.operators.facts import (
     PURCHASE,
     distinct_items,
     distinct_orders,
+    distinct_payments,
     product_categories,
 )
 from marketlens.operators.sql_common import PRELUDE, ts
@@ -88,7 +89,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
                 .select(F.lit(name).alias("table_name"), F.lit("repeated_rows").alias("rule"), "violations")
                 for name, df in t.items()]
 
-    orders = _known(t.market_orders.distinct(), "customer_id", t.shoppers, "customer_id", "_cust")
+    orders = _known(distinct_orders(t, "customer_id", "order_status", *TIME_COLUMNS), "customer_id", t.shoppers, "customer_id", "_cust")
     purchase, delivered = parse_time(PURCHASE), parse_time(DELIVERED_AT)
     order_rules = {
         "blank_purchase_time": ~present(PURCHASE),
@@ -97,7 +98,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
         "delivery_before_purchase": delivered < purchase,
         "unknown_customer": F.col("_cust").isNull(),
     }
-    items = t.order_lines.distinct()
+    items = distinct_items(t, "product_id", "seller_id", "freight_value")
     items = _known(items, "order_id", t.market_orders, "order_id", "_order")
     items = _known(items, "product_id", t.products, "product_id", "_product")
     items = _known(items, "seller_id", t.merchants, "seller_id", "_seller")
@@ -107,7 +108,7 @@ def data_quality_profile(t: Tables) -> DataFrame:
         "unknown_seller": F.col("_seller").isNull(),
         "null_freight": F.col("freight_value").isNull(),
     }
-    pays = _known(t.order_payments.distinct(), "order_id", t.market_orders, "order_id", "_order")
+    pays = _known(distinct_payments(t), "order_id", t.market_orders, "order_id", "_order")
     products = _known(t.products.distinct(), "product_category_name", t.category_names,
                       "product_category_name", "_label")
     product_rules = {
@@ -170,13 +171,18 @@ RELATIONS = (
 
 
 def orphan_report(t: Tables) -> DataFrame:
-    """Distinct referring rows, and distinct key values, with no match in the referred table."""
+    """Distinct referring rows, and distinct key values, with no match in the referred table.
+
+    Repeats are dropped on a table's row key and the reference alone, so no
+    other column is read or shuffled. Orphans are counted per key value first.
+    """
+    distinct_rows = {"market_orders": distinct_orders, "order_lines": distinct_items, "order_payments": distinct_payments}
     parts = []
     for relation, src, key, ref, ref_key in RELATIONS:
-        rows = _known(getattr(t, src).distinct(), key, getattr(t, ref), ref_key, "_hit")
-        orphans = rows.filter(F.col("_hit").isNull())
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_rows"),
-                                 F.countDistinct(key).cast("long").alias("orphan_keys"))
+        per_key = distinct_rows[src](t, key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_key.join(getattr(t, ref).select(F.col(ref_key).alias(key)), key, "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),
+                                 F.count(key).cast("long").alias("orphan_keys"))
                      .select(F.lit(relation).alias("relation"), "orphan_rows", "orphan_keys"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -15,16 +15,17 @@ the quantiles only balance the buckets.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding value: the number of bounds strictly below it."""
+def _with_bucket(vals: DataFrame, value: str, bounds: list[float]) -> DataFrame:
+    """Add `_b`: the number of bounds at or below the value, found by binary search."""
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < value.cast("double")))
+        return vals.withColumn("_b", F.lit(0))
+    split = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="_v", outputCol="_b", handleInvalid="keep")
+    return split.transform(vals.withColumn("_v", F.col(value).cast("double"))).withColumn("_b", F.col("_b").cast("int")).drop("_v")
 
 
 def rank_before(df: DataFrame, value: str, *, descending: bool = False,
@@ -46,8 +47,9 @@ def rank_before(df: DataFrame, value: str, *, descending: bool = False,
     else:
         bounds = []
     # Buckets in rank order: reversed for a descending rank.
-    b = _bucket_of(F.col(value), bounds)
-    vals = vals.withColumn("_b", (F.lit(len(bounds)) - b) if descending else b)
+    vals = _with_bucket(vals, value, bounds)
+    if descending:
+        vals = vals.withColumn("_b", -F.col("_b"))
 
     per_bucket = vals.groupBy(*by, "_b").agg(F.sum("_m").alias("_bm"))
     grp = Window.partitionBy(*by) if by else Window.partitionBy()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.columns import is_delivered, present
+from marketlens.functions.columns import is_eligible, present
 from marketlens.operators.dashboard import dashboard_dataset
 from marketlens.operators.facts import PURCHASE
 from marketlens.plans.jobs import DASHBOARD_SCHEMA
@@ -83,27 +83,28 @@ def order_batches(orders: DataFrame) -> list[str]:
 
 
 #: Marks the rows that record an order as processed, with its state at that time.
-DELIVERED = "was_delivered"
+ELIGIBLE = "was_eligible"
 
 
-def _was_delivered() -> F.Column:
-    return F.coalesce(is_delivered(), F.lit(False))
+def _was_eligible() -> F.Column:
+    """Whether the order had dashboard rows: delivered, and none of its times blank."""
+    return F.coalesce(is_eligible(), F.lit(False))
 
 
 def _written(spark: SparkSession, out_root: str) -> DataFrame | None:
     folders = committed_folders(spark, f"{out_root}/batches")
-    schema = T.StructType([*DASHBOARD_SCHEMA.fields, T.StructField(DELIVERED, T.BooleanType())])
+    schema = T.StructType([*DASHBOARD_SCHEMA.fields, T.StructField(ELIGIBLE, T.BooleanType())])
     return spark.read.schema(schema).parquet(*folders) if folders else None
 
 
 def new_orders(t: Tables, out_root: str) -> DataFrame:
-    """Orders that no earlier batch has processed, or only before they were delivered."""
+    """Orders that no earlier batch has processed, or only before they were eligible for the dashboard."""
     written = _written(t.spark, out_root)
     if written is None:
         return t.market_orders
-    done = written.filter(F.col(DELIVERED).isNotNull()).select("order_id", DELIVERED)
-    return (t.market_orders.withColumn(DELIVERED, _was_delivered())
-            .join(done, ["order_id", DELIVERED], "left_anti").select(*t.market_orders.columns))
+    done = written.filter(F.col(ELIGIBLE).isNotNull()).select("order_id", ELIGIBLE)
+    return (t.market_orders.withColumn(ELIGIBLE, _was_eligible())
+            .join(done, ["order_id", ELIGIBLE], "left_anti").select(*t.market_orders.columns))
 
 
 BATCH = "batch"
@@ -155,7 +156,7 @@ def refresh_dashboard_in_batches(t: Tables, out_root: str, stop_after: int | Non
     staged = _stage_batches(t, fresh, f"{out_root}/staging-{uuid.uuid4().hex[:8]}", todo)
     for key in todo:
         batch = _batch_tables(staged, key)
-        record = batch.market_orders.select("order_id", _was_delivered().alias(DELIVERED)).distinct()
+        record = batch.market_orders.select("order_id", _was_eligible().alias(ELIGIBLE)).distinct()
         (dashboard_dataset(batch).unionByName(record, allowMissingColumns=True)
          .write.parquet(f"{out_root}/batches/{uuid.uuid4().hex}"))
     return todo
@@ -166,4 +167,4 @@ def read_batched_dashboard(spark: SparkSession, out_root: str) -> DataFrame:
     written = _written(spark, out_root)
     if written is None:
         return spark.createDataFrame([], DASHBOARD_SCHEMA)
-    return written.filter(F.col(DELIVERED).isNull()).select(*DASHBOARD_SCHEMA.fieldNames())
+    return written.filter(F.col(ELIGIBLE).isNull()).select(*DASHBOARD_SCHEMA.fieldNames())

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketlens.functions.columns import is_eligible
-from marketlens.operators import revenue
+from marketlens.functions.columns import is_eligible, line_revenue, money
 from marketlens.operators.facts import DELIVERED_AT, ESTIMATE, PURCHASE, distinct_orders, with_order_times
 from marketlens.operators.reviews import LOW_SCORE
-from marketlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, REVIEWS_SCHEMA, Tables, table_path
+from marketlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, REVIEWS_SCHEMA, Tables
 
 FILES_PER_BATCH = 1000
 
@@ -135,22 +134,32 @@ def read_low_review_alerts(spark: SparkSession, out_path: str) -> DataFrame:
 
 # --- stream_monthly_revenue ------------------------------------------------
 
-def run_item_landing(spark: SparkSession, source_dir: str, checkpoint: str, out_path: str,
-                     files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Land each distinct item row once (repeats dropped across batches and restarts)."""
-    items = (read_stream(spark, source_dir, ITEMS_SCHEMA, files_per_batch)
-             .dropDuplicates(["order_id", "order_item_id"]))
-    run_available(items.writeStream.outputMode("append").format("parquet").option("path", out_path),
-                  checkpoint)
+def monthly_revenue_stream(items: DataFrame, t: Tables) -> DataFrame:
+    """Running orders and revenue per purchase month from a stream of item rows, against the full orders table.
+
+    Each item row also gives a row for its order, without an item number.
+    After repeats are dropped, the rows without one count the orders. Items
+    of orders that the table doesn't hold when they arrive are left out.
+    """
+    entries = F.array(F.struct("order_item_id", line_revenue().alias("revenue")),
+                      F.struct(F.lit(None).alias("order_item_id"), F.lit(None).alias("revenue")))
+    rows = (items.select("order_id", F.explode(entries).alias("entry")).select("order_id", "entry.*")
+            .dropDuplicates(["order_id", "order_item_id"]))
+    months = with_order_times(distinct_orders(t, PURCHASE, DELIVERED_AT, ESTIMATE)).select("order_id", "order_month")
+    return (rows.join(months, "order_id").groupBy("order_month")
+            .agg(F.count_if(F.col("order_item_id").isNull()).alias("total_orders"), money(F.sum("revenue")).alias("total_revenue")))
+
+
+def run_monthly_revenue(t: Tables, source_dir: str, checkpoint: str, out_path: str,
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Keep `out_path` equal to the current months; each batch adds its items and rewrites the small result."""
+    months = monthly_revenue_stream(read_stream(t.spark, source_dir, ITEMS_SCHEMA, files_per_batch), t)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(out_path)
 
+    run_available(months.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
-def monthly_revenue_of_landed(spark: SparkSession, items_path: str, tables_dir: str) -> DataFrame:
-    """Monthly orders and revenue of the items landed so far, against the whole orders table."""
-    t = Tables(**{
-        "market_orders": spark.read.schema(ORDERS_SCHEMA).parquet(table_path(tables_dir, "market_orders")),
-        "order_lines": spark.read.schema(ITEMS_SCHEMA).parquet(items_path),
-        **{n: spark.read.parquet(table_path(tables_dir, n))
-           for n in ("order_payments", "shoppers", "merchants", "products", "category_names")},
-    })
-    return revenue.monthly_revenue(t)
 
+def read_monthly_revenue(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).select("order_month", "total_orders", "total_revenue")

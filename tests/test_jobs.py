@@ -230,13 +230,27 @@ def test_stream_counts_one_file_per_batch_drop_repeats_across_batches(spark, tmp
     assert _bag(streams.read_order_status_counts(spark, out)) == _bag(revenue.order_status_distribution(t))
 
 
+def test_monthly_revenue_stream_across_restart(spark, tmp_path):
+    """Repeated items, an unknown order, a null freight and a second item of a known order after the restart."""
+    rows = [order("o1"), order("o1"), order("o2", bought="2017-04-01 10:00:00", status="canceled"), order("o3", bought="never")]
+    first = [item("o1"), item("o1"), item("o2", freight=None), item("lost")]
+    second = [item("o1"), item("o1", 2), item("o3", price=5)]
+    t = make_tables(spark, market_orders=rows, order_lines=first + second)
+    src, checkpoint, out = (str(tmp_path / name) for name in ("src", "checkpoint", "out"))
+    for name, part in (("a", first), ("b", second)):
+        spark.createDataFrame(part, t.order_lines.schema).coalesce(1).write.parquet(f"{src}/{name}")
+        streams.run_monthly_revenue(t, f"{src}/*", checkpoint, out)
+        so_far = make_tables(spark, market_orders=rows, order_lines=first if name == "a" else first + second)
+        assert _bag(streams.read_monthly_revenue(spark, out)) == _bag(revenue.monthly_revenue(so_far))
+
+
 def test_order_arriving_late_for_a_processed_month_is_added_once(spark, tmp_path):
     lines = [item(o) for o in ("o1", "o2", "o3")]
     def tables(*orders):
         return make_tables(spark, market_orders=list(orders), order_lines=lines,
                            order_payments=[payment(o) for o in ("o1", "o2", "o3")])
     out = str(tmp_path / "late")
-    incremental.refresh_dashboard_in_batches(tables(order("o1"), order("o3", status="shipped")), out)
+    incremental.refresh_dashboard_in_batches(tables(order("o1"), order("o2", delivered=""), order("o3", status="shipped")), out)
     everything = tables(order("o1"), order("o2"), order("o3"))
     assert incremental.refresh_dashboard_in_batches(everything, out) == ["2017-03"]
     assert incremental.refresh_dashboard_in_batches(everything, out) == []
