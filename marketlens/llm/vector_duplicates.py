@@ -26,7 +26,7 @@ from marketlens.llm.vectors import matrix, usable
 MIN_COSINE = 0.98
 SHARD_VECTORS = 8192
 BEAM, QUERIES = 24, 1024
-#: Queries of the recall audit, and the part of their links that must be found.
+#: Queries and turned copies of the recall audit, and the part of their links that must be found.
 AUDITED, AIM = 64, 0.99
 
 
@@ -37,9 +37,20 @@ def _units(numbers: pa.Array, n: int) -> np.ndarray:
 
 
 def find_links(graph: SmallWorld, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Which vectors each query is linked with, as a table of booleans."""
+    """Which vectors each query is linked with, as a table of booleans.
+
+    Beside some of the queries, lightly turned copies of the graph's own
+    vectors are audited, so that links are always among what must be found.
+    """
+    rng, asked = np.random.default_rng(4), len(queries)
+    own = vectors[rng.permutation(len(vectors))[:AUDITED]]
+    turn = rng.standard_normal(own.shape)
+    turn -= np.einsum("ij,ij->i", turn, own)[:, None] * own
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-9)
+    near = (1 + MIN_COSINE) / 2
+    queries = np.concatenate([queries, near * own + np.sqrt(1 - near * near) * turn])
     linked = np.zeros((len(queries), len(vectors)), bool)
-    audit = np.random.default_rng(4).permutation(len(queries))[:AUDITED]
+    audit = np.concatenate([rng.permutation(asked)[:AUDITED], np.arange(asked, len(queries))])
     truth = queries[audit] @ vectors.T >= MIN_COSINE
     waiting, beam = np.arange(len(queries)), BEAM
     while len(waiting):
@@ -62,7 +73,7 @@ def find_links(graph: SmallWorld, queries: np.ndarray, vectors: np.ndarray) -> n
         wanted = truth[complete].sum()
         missed = wanted and (linked[audit[complete]] & truth[complete]).sum() < AIM * wanted
         waiting, beam = (np.arange(len(queries)), 2 * beam) if missed else (full, 4 * beam)
-    return linked
+    return linked[:asked]
 
 
 def _groups(linked: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
