@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketlens.functions.columns import is_eligible, line_revenue, money
+from marketlens.functions.columns import is_eligible, line_revenue, money, month_label, parse_time
 from marketlens.operators.facts import DELIVERED_AT, ESTIMATE, PURCHASE, distinct_orders, with_order_times
 from marketlens.operators.reviews import LOW_SCORE
 from marketlens.sources.tables import ITEMS_SCHEMA, ORDERS_SCHEMA, REVIEWS_SCHEMA, Tables
@@ -145,7 +145,7 @@ def monthly_revenue_stream(items: DataFrame, t: Tables) -> DataFrame:
                       F.struct(F.lit(None).alias("order_item_id"), F.lit(None).alias("revenue")))
     rows = (items.select("order_id", F.explode(entries).alias("entry")).select("order_id", "entry.*")
             .dropDuplicates(["order_id", "order_item_id"]))
-    months = with_order_times(distinct_orders(t, PURCHASE, DELIVERED_AT, ESTIMATE)).select("order_id", "order_month")
+    months = distinct_orders(t, PURCHASE).select("order_id", month_label(parse_time(PURCHASE)).alias("order_month"))
     return (rows.join(months, "order_id").groupBy("order_month")
             .agg(F.count_if(F.col("order_item_id").isNull()).alias("total_orders"), money(F.sum("revenue")).alias("total_revenue")))
 

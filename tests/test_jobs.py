@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -203,6 +204,14 @@ def test_streams_equal_batch_results_across_restart(spark, tmp_path):
     assert sorted(r.order_id for r in landed.collect()) == ["o1", "o2", "o3", "o4"]
 
 
+def test_monthly_revenue_stream_moves_only_purchase_times_of_orders(spark, tmp_path):
+    t = make_tables(spark, market_orders=[order("o1")], order_lines=[item("o1")])
+    t.market_orders.write.parquet(f"{tmp_path}/orders")
+    t = replace(t, market_orders=spark.read.parquet(f"{tmp_path}/orders"))
+    plan = streams.monthly_revenue_stream(t.order_lines, t)._jdf.queryExecution().executedPlan().toString()
+    assert "order_purchase_timestamp" in plan and "order_delivered_customer_date" not in plan
+
+
 def test_batch_refresh_with_odd_purchase_texts(spark, tmp_path):
     # Made-up orders whose batch keys hold a slash, a blank and a null purchase text.
     rows = [order("o1"), order("o2", bought="2017/03/01 10:00:00"), order("o3", bought=""),
