@@ -7,16 +7,19 @@ figures describe the files, not the plan that produced them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import dashboard, delivery, quality, revenue
-from marketlens.operators.facts import distinct_items, delivered_orders, product_categories
+from marketlens.operators.facts import DELIVERED_AT, ESTIMATE, PURCHASE, delivered_orders, distinct_items, product_categories
 from marketlens.sources.tables import SCHEMAS, Tables, load_stored_tables, load_tables, table_path
 
 DASHBOARD_SCHEMA = T.StructType([
@@ -184,6 +187,34 @@ def check_schemas(t: Tables) -> None:
         raise ValueError("schema check failed: " + "; ".join(problems))
 
 
+#: The large tables that several reports read, with the columns used; the first is the key they are joined by.
+HELD = {
+    "market_orders": ("order_id", "customer_id", "order_status", PURCHASE, DELIVERED_AT, ESTIMATE),
+    "order_lines": ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
+    "order_payments": ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
+    "shoppers": ("customer_id", "customer_state"),
+}
+
+
+@contextmanager
+def held_by_key(t: Tables) -> Iterator[Tables]:
+    """The tables with the large ones shuffled by their first column once and held on the executors' disks.
+
+    Dropping copies and joining by that key then need no further shuffle of
+    them, however many reports do so. The number of partitions must be the
+    session's, or Spark would shuffle the rows again for each report.
+    """
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    held = {name: getattr(t, name).select(*columns).repartition(partitions, columns[0]).persist(StorageLevel.DISK_ONLY)
+            for name, columns in HELD.items()}
+    try:
+        run_concurrently([df.count for df in held.values()])
+        yield replace(t, **held)
+    finally:
+        for df in held.values():
+            df.unpersist()
+
+
 def _write_report(t: Tables, name: str, out_root: str) -> None:
     path = f"{out_root}/{name}"
     write_table(REPORTS[name](t), path)
@@ -198,13 +229,15 @@ def full_analysis_run(spark: SparkSession, tables_dir: str, out_root: str,
     The reports are independent Spark jobs over the same tables; up to
     `parallel_reports` of them are submitted at once from separate threads,
     so the stages of one fill the task slots that another's small final
-    stages leave idle. Returns one row per written output with the rows it
-    holds, counted from the written files.
+    stages leave idle. They share one shuffle of the large tables. Returns
+    one row per written output with the rows it holds, counted from the
+    written files.
     """
     check_schemas(load_stored_tables(spark, tables_dir))
     t = load_tables(spark, tables_dir)
-    run_concurrently([lambda name=name: _write_report(t, name, out_root) for name in REPORTS],
-                     parallel_reports)
+    with held_by_key(t) as held:
+        run_concurrently([lambda name=name: _write_report(t if name == "table_row_counts" else held, name, out_root)
+                          for name in REPORTS], parallel_reports)
     counts = [spark.read.parquet(f"{out_root}/{name}")
               .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(name).alias("output_name"), "row_count")

@@ -174,6 +174,16 @@ def test_full_run_writes_every_report(spark, data_dir, tmp_path):
     assert os.path.isdir(os.path.join(out, "dashboard_export"))
 
 
+def test_reports_share_one_shuffle_of_the_large_tables(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    with jobs.held_by_key(t) as held:
+        for report in (revenue.monthly_revenue, revenue.payment_type_summary, dashboard.dashboard_dataset):
+            plan = report(held)._jdf.queryExecution().executedPlan().toString()
+            assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+        assert _bag(dashboard.dashboard_dataset(held)) == _bag(dashboard.dashboard_dataset(t))
+    assert not held.market_orders.storageLevel.useDisk
+
+
 def test_streams_equal_batch_results_across_restart(spark, tmp_path):
     rows = [order("o1"), order("o2", status="Shipped"), order("o1"),
             order("o3", delivered="2017-03-12 08:00:00"), order("o3", delivered="2017-03-12 08:00:00"),
