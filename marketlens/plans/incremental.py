@@ -14,11 +14,13 @@ so a restart redoes at most the batch that was interrupted.
 Before its loop, a call writes the orders, items, payments and shoppers of
 the batches it has still to do once, partitioned by batch, so each batch
 reads only its own rows instead of scanning every item and payment again.
+Products and merchants, which every batch looks up, are shuffled once.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 from marketlens.functions.columns import is_eligible, present
 from marketlens.operators.dashboard import dashboard_dataset
 from marketlens.operators.facts import PURCHASE
-from marketlens.plans.jobs import DASHBOARD_SCHEMA
+from marketlens.plans.jobs import DASHBOARD_SCHEMA, HELD, held_by_key
 from marketlens.session import committed_folders
 from marketlens.sources.tables import Tables
 
@@ -116,25 +118,30 @@ BATCH = "batch"
 _STAGED_BY = {"market_orders": None, "order_lines": "order_id", "order_payments": "order_id",
               "shoppers": "customer_id"}
 
+# Lookups of every batch, by the key they are joined on.
+_LOOKUPS = {"products": ("product_id", "product_category_name"), "merchants": ("seller_id", "seller_state")}
+
 
 def _stage_batches(t: Tables, fresh: DataFrame, staging: str, todo: list[str]) -> Tables:
     """Write the rows of the `fresh` orders' `todo` batches partitioned by batch; return them as tables.
 
     Each item, payment and shopper row takes the batch of the order it
-    belongs to.
+    belongs to, as written: finding the fresh orders again for each table
+    would compare all orders with the processed ones each time. Only the
+    columns that the dashboard needs are moved.
     """
-    spark = t.spark
-    orders = fresh.withColumn(BATCH, batch_key()).filter(F.col(BATCH).isin(todo))
-    order_batch = orders.select("order_id", "customer_id", BATCH).distinct()
     frames = {}
     for name, key in _STAGED_BY.items():
-        df = orders if key is None else getattr(t, name).join(
-            order_batch.select(key, BATCH).distinct(), key)
+        if key is None:
+            df = fresh.select(*HELD[name], batch_key().alias(BATCH)).filter(F.col(BATCH).isin(todo))
+        else:
+            batches = frames["market_orders"].select(key, BATCH).repartition(key).distinct()
+            df = getattr(t, name).select(*HELD[name]).join(batches, key)
         path = f"{staging}/{name}"
-        (df.sortWithinPartitions(BATCH).write.partitionBy(BATCH).parquet(path))
-        schema = T.StructType(getattr(t, name).schema.fields + [T.StructField(BATCH, T.StringType())])
-        frames[name] = spark.read.schema(schema).parquet(path)
-    return Tables(**{**dict(t.items()), **frames})
+        df.sortWithinPartitions(BATCH).write.partitionBy(BATCH).parquet(path)
+        schema = T.StructType([*getattr(t, name).select(*HELD[name]).schema.fields, T.StructField(BATCH, T.StringType())])
+        frames[name] = t.spark.read.schema(schema).parquet(path)
+    return replace(t, **frames)
 
 
 def _batch_tables(staged: Tables, key: str) -> Tables:
@@ -154,11 +161,12 @@ def refresh_dashboard_in_batches(t: Tables, out_root: str, stop_after: int | Non
     if not todo:
         return []
     staged = _stage_batches(t, fresh, f"{out_root}/staging-{uuid.uuid4().hex[:8]}", todo)
-    for key in todo:
-        batch = _batch_tables(staged, key)
-        record = batch.market_orders.select("order_id", _was_eligible().alias(ELIGIBLE)).distinct()
-        (dashboard_dataset(batch).unionByName(record, allowMissingColumns=True)
-         .write.parquet(f"{out_root}/batches/{uuid.uuid4().hex}"))
+    with held_by_key(staged, _LOOKUPS) as ready:
+        for key in todo:
+            batch = _batch_tables(ready, key)
+            record = batch.market_orders.select("order_id", _was_eligible().alias(ELIGIBLE)).distinct()
+            (dashboard_dataset(batch).unionByName(record, allowMissingColumns=True)
+             .write.parquet(f"{out_root}/batches/{uuid.uuid4().hex}"))
     return todo
 
 

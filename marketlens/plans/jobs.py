@@ -197,16 +197,16 @@ HELD = {
 
 
 @contextmanager
-def held_by_key(t: Tables) -> Iterator[Tables]:
-    """The tables with the large ones shuffled by their first column once and held on the executors' disks.
+def held_by_key(t: Tables, tables: dict[str, tuple[str, ...]] = HELD) -> Iterator[Tables]:
+    """The tables with the named ones shuffled by their first column once and held on the executors' disks.
 
     Dropping copies and joining by that key then need no further shuffle of
-    them, however many reports do so. The number of partitions must be the
-    session's, or Spark would shuffle the rows again for each report.
+    them, however many queries do so. The number of partitions must be the
+    session's, or Spark would shuffle the rows again for each query.
     """
     partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     held = {name: getattr(t, name).select(*columns).repartition(partitions, columns[0]).persist(StorageLevel.DISK_ONLY)
-            for name, columns in HELD.items()}
+            for name, columns in tables.items()}
     try:
         run_concurrently([df.count for df in held.values()])
         yield replace(t, **held)

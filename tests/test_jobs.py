@@ -276,6 +276,17 @@ def test_order_arriving_late_for_a_processed_month_is_added_once(spark, tmp_path
     assert _bag(incremental.read_batched_dashboard(spark, out)) == _bag(dashboard.dashboard_dataset(everything))
 
 
+def test_batches_are_staged_once_with_only_the_columns_used(spark, tmp_path):
+    t = make_tables(spark, market_orders=[order("o1"), order("o1"), order("o2", bought="2017-04-02 10:00:00")],
+                    order_lines=[item("o1"), item("o2"), item("o3")], order_payments=[payment("o1")])
+    staged = incremental._stage_batches(t, t.market_orders, f"{tmp_path}/staging", ["2017-03"])
+    assert "order_approved_at" not in staged.market_orders.columns
+    assert "shipping_limit_date" not in staged.order_lines.columns
+    assert staged.shoppers.columns == ["customer_id", "customer_state", "batch"]
+    assert [r.order_id for r in staged.order_lines.collect()] == ["o1"]
+    assert staged.shoppers.count() == staged.order_payments.count() == 1
+
+
 def test_merge_ignores_an_interrupted_version(spark, tmp_path):
     root = tmp_path / "keyed"
     t = make_tables(spark, market_orders=[order("o1"), order("o2")])
